@@ -19,11 +19,21 @@ from pyspark.sql import functions as F
 from ridelens.functions import derive
 
 
+def _balanced(conds: Sequence[Column], combine) -> Column:
+    # A balanced tree keeps generated code shallow, which compiles much faster
+    # than a left-deep chain of the same predicates.
+    if len(conds) == 1:
+        return conds[0]
+    mid = len(conds) // 2
+    return combine(_balanced(conds[:mid], combine), _balanced(conds[mid:], combine))
+
+
 def _all(conds: Sequence[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
+    return _balanced(list(conds), lambda a, b: a & b) if conds else F.lit(True)
+
+
+def _any(conds: Sequence[Column]) -> Column:
+    return _balanced(list(conds), lambda a, b: a | b) if conds else F.lit(False)
 
 
 def no_missing_ok(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
@@ -32,12 +42,13 @@ def no_missing_ok(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
 
 
 def _any_missing(df: DataFrame, exclude: Sequence[str]) -> Column:
-    cond = F.lit(False)
-    for field in df.schema.fields:
-        if field.name in exclude:
-            continue
-        cond = cond | derive.is_missing(field.name, field.dataType.simpleString())
-    return cond
+    return _any(
+        [
+            derive.is_missing(field.name, field.dataType.simpleString())
+            for field in df.schema.fields
+            if field.name not in exclude
+        ]
+    )
 
 
 def drop_nulls(df: DataFrame) -> DataFrame:
@@ -47,7 +58,7 @@ def drop_nulls(df: DataFrame) -> DataFrame:
 
 def rows_with_nulls(df: DataFrame) -> DataFrame:
     """Rows with a null in at least one column; NaN does not count."""
-    return df.where(derive.any_null(df.columns))
+    return df.where(_any([F.col(c).isNull() for c in df.columns]))
 
 
 def zone_ids(zones: DataFrame, id_column: str = "LocationID") -> DataFrame:
@@ -55,6 +66,26 @@ def zone_ids(zones: DataFrame, id_column: str = "LocationID") -> DataFrame:
     return zones.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("_zone_id")).distinct()
 
 
+# Most lookup ids tested with an in-set predicate; a larger lookup is joined instead.
+MAX_INLINE_IDS = 100_000
+
+
+def known_zones(df: DataFrame, zones: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Predicate that every listed zone column holds a lookup id.
+
+    The lookup's distinct ids are fetched once (their number is checked) and
+    tested as an in-set predicate, which stays inside the scan's code
+    generation and needs no join. A lookup above ``MAX_INLINE_IDS`` ids is
+    attached by left joins instead.
+    """
+    ids = zone_ids(zones)
+    rows = ids.limit(MAX_INLINE_IDS + 1).collect()
+    if len(rows) <= MAX_INLINE_IDS:
+        values = [r[0] for r in rows]
+        return df, _all([F.col(c).isin(values) for c in columns])
+    return flag_known_zones(df, ids, columns, broadcast_ids=False)
+
+
 def flag_known_zones(
     df: DataFrame, ids: DataFrame, columns: Sequence[str], broadcast_ids: bool = True
 ) -> tuple[DataFrame, Column]:
@@ -85,14 +116,24 @@ def filter_valid_zones(df: DataFrame, zones: DataFrame, columns: Sequence[str] =
     return out
 
 
-def time_range_ok(timestamps: Sequence[str], month: str = "month") -> Column:
-    """Every timestamp lies in [first instant of the row's month, first instant of the next)."""
-    start, end = derive.month_start(month), derive.next_month_start(month)
+MONTH_START = "_month_start"
+MONTH_END = "_month_end"
+
+
+def with_month_bounds(df: DataFrame, month: str = "month") -> DataFrame:
+    """Add the first instant of the row's month and of the next month, computed once per row."""
+    return df.withColumns({MONTH_START: derive.month_start(month), MONTH_END: derive.next_month_start(month)})
+
+
+def time_range_ok(timestamps: Sequence[str]) -> Column:
+    """Every timestamp lies in [month start, next month start); needs ``with_month_bounds``."""
+    start, end = F.col(MONTH_START), F.col(MONTH_END)
     return _all([(F.col(t) >= start) & (F.col(t) < end) for t in timestamps])
 
 
 def filter_time_range(df: DataFrame, timestamps: Sequence[str], month: str = "month") -> DataFrame:
-    return df.where(time_range_ok(timestamps, month))
+    """Keep rows whose timestamps all lie inside the row's month (half-open)."""
+    return with_month_bounds(df, month).where(time_range_ok(timestamps)).drop(MONTH_START, MONTH_END)
 
 
 def non_negative_ok(columns: Sequence[str]) -> Column:

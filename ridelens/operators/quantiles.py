@@ -2,30 +2,39 @@
 
 Spark's exact ``percentile``/``percentile_disc`` keep every distinct value of a
 group in one aggregation buffer, which does not survive a month of a large
-feed. ``exact_ranks`` finds exact order statistics in three bounded steps:
+feed. ``exact_ranks`` finds exact order statistics in two passes:
 
-1. one grouped pass of ``percentile_approx`` (plus the group size) brackets
+1. one grouped pass of ``percentile_approx`` plus the group size brackets
    every requested rank between two sketch values;
 2. a second pass counts, per group, the rows below each bracket and the rows
-   at each distinct value inside it (map-side combined, so only counts move);
-3. a running sum over the bracketed counts, which is small by construction
-   (about 8 / accuracy of the group), picks the value at the exact rank.
-
-The result is checked: should a bracket ever miss its rank the query fails
-with an error instead of returning a wrong value.
+   at each distinct value inside it (map-side combined, so only counts move
+   through the shuffle); a running sum over the bracketed counts, which is
+   small by construction (about 8 / accuracy of the group), then picks the
+   value at the exact rank.
+
+Only one row per group and request reaches the driver, so the groups must
+be few (months, measures), not the rows. The result is checked: should a
+bracket ever miss its rank the job fails instead of returning a wrong value.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10_000
 # Half-width of a bracket in units of the sketch's rank error.
 _BRACKET_ERRORS = 4
+# Most groups whose brackets are handled on the driver.
+MAX_GROUPS = 200_000
+# A bracket must span at least this many ranks; smaller groups are counted whole.
+_MIN_BRACKET_RANKS = 64
 
 
 @dataclass(frozen=True)
@@ -42,18 +51,22 @@ class RankRequest:
     p: float
     kind: str = "nearest"
 
+    def rank(self, n: int) -> int:
+        p = Fraction(str(self.p))
+        if self.kind == "nearest":
+            r = math.ceil(p * n)
+        elif self.kind == "lower":
+            r = math.floor(p * (n - 1)) + 1
+        elif self.kind == "upper":
+            r = math.floor(p * (n - 1)) + 2
+        else:
+            raise ValueError(f"unknown rank kind {self.kind!r}")
+        return min(max(r, 1), n)
+
 
-def _rank(req: RankRequest, n: Column) -> Column:
-    p = F.lit(str(req.p)).cast("decimal(20,12)")
-    if req.kind == "nearest":
-        r = F.ceil(p * n)
-    elif req.kind == "lower":
-        r = F.floor(p * (n - 1)) + 1
-    elif req.kind == "upper":
-        r = F.floor(p * (n - 1)) + 2
-    else:
-        raise ValueError(f"unknown rank kind {req.kind!r}")
-    return F.least(F.greatest(r.cast("long"), F.lit(1).cast("long")), n.cast("long"))
+def _key_fields(values: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
+    by_name = {f.name: f for f in values.schema.fields}
+    return [T.StructField(k, by_name[k].dataType, True) for k in keys]
 
 
 def exact_ranks(
@@ -65,10 +78,12 @@ def exact_ranks(
 ) -> DataFrame:
     """Exact order statistics of ``value`` per group of ``keys``.
 
-    Nulls are ignored; copies count. Returns one row per group that has at
-    least one non-null value: the keys, ``n`` and one double column per request.
+    Nulls are ignored; copies count. Returns a small local frame with one
+    row per group that has a non-null value: the keys, ``n`` and one double
+    column per request.
     """
     keys = list(keys)
+    spark = values.sparkSession
     v = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     eps = 1.0 / accuracy
     delta = _BRACKET_ERRORS * eps
@@ -89,60 +104,73 @@ def exact_ranks(
     aggs = [F.count(F.lit(1)).alias("n")]
     if probs:
         aggs.append(F.percentile_approx("_v", [float(p) for p in probs], accuracy).alias("_approx"))
-    summary = v.groupBy(*keys).agg(*aggs)
-
-    bracket_cols = []
-    for i, (req, (lo_i, hi_i)) in enumerate(zip(requests, bounds)):
-        lo = F.col("_approx")[lo_i] if lo_i is not None else F.lit(None).cast("double")
-        hi = F.col("_approx")[hi_i] if hi_i is not None else F.lit(None).cast("double")
-        bracket_cols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"), _rank(req, F.col("n")).alias(f"_r{i}")]
-    brackets = summary.select(*keys, "n", *bracket_cols)
-
-    # Step 2: per row and request, below / inside / above the bracket.
-    joined = v.join(F.broadcast(brackets), keys, "inner")
-    entries = []
-    for i in range(len(requests)):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        cls = (
-            F.when(lo.isNotNull() & (F.col("_v") < lo), F.lit(0))
-            .when(hi.isNotNull() & (F.col("_v") > hi), F.lit(2))
-            .otherwise(F.lit(1))
-        )
-        entries.append(
-            F.struct(F.lit(i).alias("rid"), cls.alias("cls"), F.when(cls == 1, F.col("_v")).alias("val"))
-        )
-    exploded = joined.select(*keys, F.explode(F.array(*entries)).alias("_e")).select(*keys, "_e.*")
-    counts = exploded.groupBy(*keys, "rid", "cls", "val").agg(F.count(F.lit(1)).alias("cnt"))
-
-    # Step 3: running count over the small bracketed table.
+    summary = v.groupBy(*keys).agg(*aggs).limit(MAX_GROUPS + 1).collect()
+    if len(summary) > MAX_GROUPS:
+        raise ValueError(f"exact quantiles over more than {MAX_GROUPS} groups")
+    key_fields = _key_fields(values, keys)
+    out_schema = T.StructType(
+        key_fields
+        + [T.StructField("n", T.LongType(), True)]
+        + [T.StructField(r.name, T.DoubleType(), True) for r in requests]
+    )
+    if not summary:
+        return spark.createDataFrame([], out_schema)
+
+    bracket_rows = []
+    for row in summary:
+        n = row["n"]
+        approx = row["_approx"] if probs else []
+        small = delta * n < _MIN_BRACKET_RANKS
+        for i, (req, (lo_i, hi_i)) in enumerate(zip(requests, bounds)):
+            lo = approx[lo_i] if lo_i is not None and not small else None
+            hi = approx[hi_i] if hi_i is not None and not small else None
+            bracket_rows.append((*[row[k] for k in keys], i, lo, hi, req.rank(n)))
+    bracket_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("rid", T.IntegerType(), False),
+            T.StructField("lo", T.DoubleType(), True),
+            T.StructField("hi", T.DoubleType(), True),
+            T.StructField("rank", T.LongType(), False),
+        ]
+    )
+    brackets = spark.createDataFrame(bracket_rows, bracket_schema)
+
+    # Pass 2: below / inside / above each bracket, counted per distinct inside value.
+    per_request = v.join(F.broadcast(brackets), keys, "inner")
+    cls = (
+        F.when(F.col("lo").isNotNull() & (F.col("_v") < F.col("lo")), F.lit(0))
+        .when(F.col("hi").isNotNull() & (F.col("_v") > F.col("hi")), F.lit(2))
+        .otherwise(F.lit(1))
+    )
+    counts = (
+        per_request.select(*keys, "rid", "rank", cls.alias("cls"), F.when(cls == 1, F.col("_v")).alias("val"))
+        .groupBy(*keys, "rid", "rank", "cls", "val")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
     w = (
         Window.partitionBy(*keys, "rid")
         .orderBy("cls", "val")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranks_long = brackets.select(
-        *keys,
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("rid"), F.col(f"_r{i}").alias("rank")) for i in range(len(requests))])
-        ).alias("_q"),
-    ).select(*keys, "_q.*")
-    running = counts.withColumn("cum", F.sum("cnt").over(w)).join(F.broadcast(ranks_long), [*keys, "rid"])
     picked = (
-        running.where(F.col("cum") >= F.col("rank"))
+        counts.withColumn("cum", F.sum("cnt").over(w))
+        .where(F.col("cum") >= F.col("rank"))
         .groupBy(*keys, "rid")
         .agg(F.min(F.struct("cls", "val")).alias("_m"))
-        .select(
-            *keys,
-            "rid",
-            F.when(F.col("_m.cls") == 1, F.col("_m.val"))
-            .otherwise(F.raise_error(F.lit("quantile bracket missed its rank")))
-            .cast("double")
-            .alias("value"),
-        )
+        .collect()
     )
-    wide = picked.groupBy(*keys).pivot("rid", list(range(len(requests)))).agg(F.first("value"))
-    wide = wide.select(*keys, *[F.col(str(i)).alias(req.name) for i, req in enumerate(requests)])
-    return brackets.select(*keys, "n").join(wide, keys, "inner")
+    found: dict[tuple, dict[int, float]] = {}
+    for row in picked:
+        if row["_m"]["cls"] != 1:
+            raise RuntimeError("quantile bracket missed its rank")
+        found.setdefault(tuple(row[k] for k in keys), {})[row["rid"]] = row["_m"]["val"]
+    out_rows = []
+    for row in summary:
+        key = tuple(row[k] for k in keys)
+        vals = found.get(key, {})
+        out_rows.append((*key, row["n"], *[vals.get(i) for i in range(len(requests))]))
+    return spark.createDataFrame(out_rows, out_schema)
 
 
 def approx_quantiles(

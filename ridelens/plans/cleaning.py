@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from ridelens import feeds as feeds_mod
 from ridelens.feeds import Feed
 from ridelens.operators import filters, quantiles
-from ridelens.operators.joins import sized_broadcast
 from ridelens.plans.sqltext import with_views
 from ridelens.session import new_output_folder
 from ridelens.sources import schemas, sinks, tables
@@ -56,8 +55,8 @@ def tag_rules(feed: Feed, landing: DataFrame, zones: DataFrame) -> DataFrame:
     """
     work = feeds_mod.working_frame(feed, landing)
     null_ok = filters.no_missing_ok(work, exclude=feed.drop_before_nulls)
-    ids = sized_broadcast(filters.zone_ids(zones))
-    work, zone_ok = filters.flag_known_zones(work, ids, ["PULocationID", "DOLocationID"], broadcast_ids=False)
+    work, zone_ok = filters.known_zones(work, zones, ["PULocationID", "DOLocationID"])
+    work = filters.with_month_bounds(work)
 
     rules = []
     if feed.licensee is not None:
@@ -193,17 +192,49 @@ def publish(cleaning: Cleaning, out_dir: str) -> PublishedCleaning:
     months being processed are replaced; a processed month left without rows
     becomes empty; other months keep what they held. Re-running the same
     months after a stop gives the same tables.
+
+    Besides the two fence passes, the landing rows are read twice in full
+    (once per written table). The audit is then assembled from the rejected
+    table's month and rule columns and a month-only scan of the landing rows.
     """
-    audit_rows = cleaning.audit.collect()
-    present = [r["month"] for r in audit_rows]
-    processed = sorted(set(present) | set(cleaning.months or []))
-    with_clean = [r["month"] for r in audit_rows if r["after"] > 0]
-    with_rejected = [r["month"] for r in audit_rows if r["before"] > r["after"]]
-    paths = PublishedCleaning(f"{out_dir}/cleaned", f"{out_dir}/rejected", f"{out_dir}/audit")
-    sinks.write_months(cleaning.cleaned, paths.cleaned_path, processed, with_clean)
-    sinks.write_months(cleaning.rejected, paths.rejected_path, processed, with_rejected)
     spark = cleaning.landing.sparkSession
-    audit_df = spark.createDataFrame(audit_rows, cleaning.audit.schema)
+    paths = PublishedCleaning(f"{out_dir}/cleaned", f"{out_dir}/rejected", f"{out_dir}/audit")
+    sinks.write_months(cleaning.cleaned, paths.cleaned_path, [], [])
+    sinks.write_months(cleaning.rejected, paths.rejected_path, [], [])
+
+    landing = cleaning.landing
+    if cleaning.months is not None:
+        landing = landing.where(F.col("month").isin(list(cleaning.months)))
+    before = landing.groupBy("month").agg(F.count(F.lit(1)).alias("before"))
+    rejected = sinks.read_months(spark, paths.rejected_path, schemas.REJECTED)
+    if cleaning.months is not None:
+        rejected = rejected.where(F.col("month").isin(list(cleaning.months)))
+    r = F.col("rule")
+    by_rule = rejected.groupBy("month").agg(
+        F.count(F.lit(1)).alias("_rejected"),
+        F.count_if(r.isin(["licensee", "null"])).alias("_early"),
+        F.count_if(r == F.lit("fence")).alias("outliers"),
+    )
+    audit = (
+        before.join(by_rule, "month", "left")
+        .join(cleaning.fences.select("month", "lower_fence", "upper_fence"), "month", "left")
+        .select(
+            "month",
+            "before",
+            (F.col("before") - F.coalesce(F.col("_early"), F.lit(0))).alias("after_null"),
+            F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"),
+            (F.col("before") - F.coalesce(F.col("_rejected"), F.lit(0))).alias("after"),
+            "lower_fence",
+            "upper_fence",
+        )
+    )
+    audit_rows = audit.collect()
+    processed = sorted({row["month"] for row in audit_rows} | set(cleaning.months or []))
+    with_clean = [row["month"] for row in audit_rows if row["after"] > 0]
+    with_rejected = [row["month"] for row in audit_rows if row["before"] > row["after"]]
+    sinks.empty_months(spark, paths.cleaned_path, cleaning.cleaned.schema, set(processed) - set(with_clean))
+    sinks.empty_months(spark, paths.rejected_path, cleaning.rejected.schema, set(processed) - set(with_rejected))
+    audit_df = spark.createDataFrame(audit_rows, audit.schema)
     audit_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
         paths.audit_path
     )

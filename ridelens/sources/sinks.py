@@ -39,13 +39,17 @@ def write_months(
         .partitionBy("month")
         .save(path)
     )
-    emptied = sorted(set(processed_months) - set(months_with_rows))
-    if emptied:
-        spark = df.sparkSession
-        data_schema = T.StructType([f for f in df.schema.fields if f.name != "month"])
-        empty = spark.createDataFrame([], data_schema)
-        for month in emptied:
-            empty.write.format(file_format).mode("overwrite").save(f"{path}/month={month}")
+    empty_months(df.sparkSession, path, df.schema, set(processed_months) - set(months_with_rows), file_format)
+
+
+def empty_months(
+    spark: SparkSession, path: str, schema: T.StructType, months: Iterable[str], file_format: str = "parquet"
+) -> None:
+    """Leave the given month partitions of a table present but without rows."""
+    data_schema = T.StructType([f for f in schema.fields if f.name != "month"])
+    empty = spark.createDataFrame([], data_schema)
+    for month in sorted(months):
+        empty.write.format(file_format).mode("overwrite").save(f"{path}/month={month}")
 
 
 def read_months(spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:
