@@ -36,6 +36,11 @@ def _any(conds: Sequence[Column]) -> Column:
     return _balanced(list(conds), lambda a, b: a | b) if conds else F.lit(False)
 
 
+def any_true(conds: Sequence[Column]) -> Column:
+    """OR of the predicates, as a balanced tree."""
+    return _any(conds)
+
+
 def no_missing_ok(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     """No column is null, and no floating-point column is NaN."""
     return ~_any_missing(df, exclude)
