@@ -272,6 +272,22 @@ def rideshare_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned(spark, paths.cleaned_path, feeds_mod.RIDESHARE)
 
 
+def clean_months(
+    spark: SparkSession, data_dir: str, feed: Feed, table_dir: str, months: Iterable[str] | None = None
+) -> PublishedCleaning:
+    """(Re)clean the given months (default: every landing month) into an existing table folder.
+
+    Only the processed months are replaced; a processed month without
+    survivors is left empty; other months keep what they held. Running it
+    again for the same months, for example after a stop, gives the same
+    tables, so a partly written or interrupted earlier run is simply redone.
+    """
+    if months is None:
+        landing = tables.read_landing(spark, tables.table_path(data_dir, feed.landing_table), feed)
+        months = [r["month"] for r in landing.select("month").distinct().collect()]
+    return publish(open_cleaning(spark, data_dir, feed, months), table_dir)
+
+
 def taxi_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaning and return the quarantined taxi rows with their first failed rule."""
     paths, _ = _clean_and_publish(spark, data_dir, feeds_mod.TAXI)
