@@ -49,13 +49,26 @@ def stratified_sample(
     return df.where(keep)
 
 
+# Candidate hash thresholds 2^-k: the chosen one keeps at most about twice the requested rows.
+_LADDER = [2.0**-k for k in range(0, 52)]
+
+
 def fixed_size_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) row occurrences without replacement.
 
-    Rows are ordered by their seeded hash, ties broken by every column, and
-    the first n are taken; each task keeps only its own first n before the
-    final merge, so no task ever holds more than n rows.
+    Rows are ranked by their seeded hash, ties broken by every column, and
+    the first n are kept. One counting pass counts the rows under a ladder of
+    hash thresholds; only the rows under the smallest threshold that still
+    holds n rows (at most about 2n of them) are then ordered, so no task ever
+    merges more than a few times n rows however many partitions the input has.
     """
     cols = df.columns
+    u = uniform_hash(cols, seed)
+    counts = df.agg(*[F.count_if(u < F.lit(t)).alias(f"c{i}") for i, t in enumerate(_LADDER)]).collect()[0]
+    limit = 1.0
+    for i, t in enumerate(_LADDER):
+        if counts[f"c{i}"] >= n:
+            limit = t
+    candidates = df.where(u < F.lit(limit)) if limit < 1.0 else df
     order = [uniform_hash(cols, seed)] + [F.col(c).asc_nulls_first() for c in cols]
-    return df.orderBy(*order).limit(n)
+    return candidates.orderBy(*order).limit(n)

@@ -167,51 +167,39 @@ def correlations(
     """Pearson correlation of every ordered pair of columns, long form ``(keys, x, y, r)``.
 
     Pairwise deletion: each pair uses the rows where both values are present.
-    r is null unless both columns vary (min < max) over those rows, so a
-    constant column yields null even on the diagonal; a varying column has r = 1
-    with itself. All pairs come from one aggregation of numerically stable
-    co-moments.
-
-    ``complete`` names columns known to hold no nulls (for example measures
-    that cleaning requires). A pair of such columns needs only its covariance;
-    variances and ranges are shared per column. Other pairs carry their own
-    pairwise statistics.
+    r is null unless both columns vary over those rows, so a constant column
+    yields null even on the diagonal; a varying column has r = 1 with itself.
+
+    All pairs come from one aggregation of Spark's streaming (Welford) moment
+    aggregates, which merge partitions without cancellation: a constant
+    column's variance is exactly zero in any partitioning, so "varies" is
+    ``var_pop > 0``. ``complete`` names columns known to hold no nulls (for
+    example measures that cleaning requires); pairs of them share per-column
+    variances, other pairs carry variances over their common rows.
     """
     cols = list(columns)
     full = set(complete)
-    aggs = []
-    for i, a in enumerate(cols):
-        xa = F.col(a).cast("double")
-        aggs += [F.var_pop(xa).alias(f"var{i}"), F.min(xa).alias(f"min{i}"), F.max(xa).alias(f"max{i}")]
+    aggs = [F.var_pop(F.col(c).cast("double")).alias(f"var{i}") for i, c in enumerate(cols)]
     entries = []
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
             b = cols[j]
             xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
             tag = f"{i}_{j}"
+            if i == j:
+                r = F.when(F.col(f"var{i}") > 0, F.lit(1.0))
+                entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
+                continue
             if a in full and b in full:
-                varies_a = F.col(f"min{i}") < F.col(f"max{i}")
-                varies_b = F.col(f"min{j}") < F.col(f"max{j}")
                 var_a, var_b = F.col(f"var{i}"), F.col(f"var{j}")
             else:
-                both = xa.isNotNull() & xb.isNotNull()
                 aggs += [
-                    F.min(F.when(both, xa)).alias(f"mina{tag}"),
-                    F.max(F.when(both, xa)).alias(f"maxa{tag}"),
-                    F.min(F.when(both, xb)).alias(f"minb{tag}"),
-                    F.max(F.when(both, xb)).alias(f"maxb{tag}"),
-                    F.var_pop(F.when(both, xa)).alias(f"vara{tag}"),
-                    F.var_pop(F.when(both, xb)).alias(f"varb{tag}"),
+                    F.var_pop(F.when(xb.isNotNull(), xa)).alias(f"vara{tag}"),
+                    F.var_pop(F.when(xa.isNotNull(), xb)).alias(f"varb{tag}"),
                 ]
-                varies_a = F.col(f"mina{tag}") < F.col(f"maxa{tag}")
-                varies_b = F.col(f"minb{tag}") < F.col(f"maxb{tag}")
                 var_a, var_b = F.col(f"vara{tag}"), F.col(f"varb{tag}")
-            if i == j:
-                r = F.when(varies_a, F.lit(1.0))
-                entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
-                continue
             aggs.append(F.covar_pop(xa, xb).alias(f"cov{tag}"))
-            r = F.when(varies_a & varies_b, F.col(f"cov{tag}") / F.sqrt(var_a * var_b))
+            r = F.when((var_a > 0) & (var_b > 0), F.col(f"cov{tag}") / F.sqrt(var_a * var_b))
             entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
             entries.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), r.alias("r")))
     wide = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)

@@ -30,6 +30,8 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -55,6 +57,8 @@ def _sort_key(row: tuple):
             key.append((0, ""))
         elif isinstance(v, float):
             key.append((1, f"{round(v, 6):.6f}"))
+        elif isinstance(v, tuple):
+            key.append((1, repr(v)))
         else:
             key.append((1, str(v)))
     return key
@@ -63,6 +67,13 @@ def _sort_key(row: tuple):
 def _close(a, b, rel: float, abs_tol: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return (
+            isinstance(a, tuple)
+            and isinstance(b, tuple)
+            and len(a) == len(b)
+            and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+        )
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
