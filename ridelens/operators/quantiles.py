@@ -12,7 +12,14 @@ feed. ``exact_ranks`` finds exact order statistics in two passes:
    small by construction (about 8 / accuracy of the group), then picks the
    value at the exact rank.
 
-Only one row per group and request reaches the driver, so the groups must
+When a group is so large that its bracket would still hold more than
+``max_candidates`` rows (a month holding a third of a very large table), the
+bracket is first narrowed by equal-width histogram passes: each pass counts
+the bracketed rows per bucket (map-side combined, so only bucket counts
+move), and the bucket holding the rank becomes the next bracket, until it is
+small enough for the final count-and-pick pass.
+
+Only a few rows per group and request reach the driver, so the groups must
 be few (months, measures), not the rows. The result is checked: should a
 bracket ever miss its rank the job fails instead of returning a wrong value.
 """
@@ -35,6 +42,10 @@ _BRACKET_ERRORS = 4
 MAX_GROUPS = 200_000
 # A bracket must span at least this many ranks; smaller groups are counted whole.
 _MIN_BRACKET_RANKS = 64
+# Largest bracket (in rows) picked from directly; larger ones are narrowed first.
+MAX_CANDIDATES = 2_000_000
+# Buckets per narrowing pass.
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -75,6 +86,7 @@ def exact_ranks(
     value: str,
     requests: Sequence[RankRequest],
     accuracy: int = DEFAULT_ACCURACY,
+    max_candidates: int = MAX_CANDIDATES,
 ) -> DataFrame:
     """Exact order statistics of ``value`` per group of ``keys``.
 
@@ -82,6 +94,11 @@ def exact_ranks(
     row per group that has a non-null value: the keys, ``n`` and one double
     column per request.
     """
+    if not keys:
+        # An ungrouped request is one group with a constant key.
+        whole = values.withColumn("_whole", F.lit(0))
+        out = exact_ranks(whole, ["_whole"], value, requests, accuracy, max_candidates)
+        return out.drop("_whole")
     keys = list(keys)
     spark = values.sparkSession
     v = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
@@ -101,7 +118,7 @@ def exact_ranks(
             probs.append(hi_p)
         bounds.append((lo_i, hi_i))
 
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")]
     if probs:
         aggs.append(F.percentile_approx("_v", [float(p) for p in probs], accuracy).alias("_approx"))
     summary = v.groupBy(*keys).agg(*aggs).limit(MAX_GROUPS + 1).collect()
@@ -124,7 +141,11 @@ def exact_ranks(
         for i, (req, (lo_i, hi_i)) in enumerate(zip(requests, bounds)):
             lo = approx[lo_i] if lo_i is not None and not small else None
             hi = approx[hi_i] if hi_i is not None and not small else None
-            bracket_rows.append((*[row[k] for k in keys], i, lo, hi, req.rank(n)))
+            bracket_rows.append([*[row[k] for k in keys], i, lo, hi, req.rank(n), row["_min"], row["_max"], n])
+    key_count = len(keys)
+    if any(2 * (delta + eps) * r[-1] > max_candidates for r in bracket_rows):
+        bracket_rows = _narrow(v, keys, key_fields, bracket_rows, max_candidates)
+    bracket_rows = [tuple(r[: key_count + 4]) for r in bracket_rows]
     bracket_schema = T.StructType(
         key_fields
         + [
@@ -173,6 +194,66 @@ def exact_ranks(
     return spark.createDataFrame(out_rows, out_schema)
 
 
+def _bucket(v: F.Column, lo: F.Column, hi: F.Column) -> F.Column:
+    width = hi - lo
+    raw = F.floor((v - lo) / width * F.lit(float(_BUCKETS)))
+    return F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(_BUCKETS)).otherwise(
+        F.least(raw, F.lit(_BUCKETS - 1))
+    ).cast("int")
+
+
+def _narrow(v: DataFrame, keys, key_fields, rows, max_candidates: int):
+    """Shrink oversized brackets with histogram passes; returns rows with the same layout.
+
+    Each row is [keys..., rid, lo, hi, rank, min, max, n]. Narrowed rows get
+    bracket bounds equal to their bucket's edges and keep the rank; because
+    the final pass counts everything below ``lo`` again, the bucket's own
+    edges (taken from the rows themselves) keep the result exact.
+    """
+    spark = v.sparkSession
+    k = len(keys)
+    state = []
+    for r in rows:
+        lo = r[k + 1] if r[k + 1] is not None else r[k + 4]
+        hi = r[k + 2] if r[k + 2] is not None else r[k + 5]
+        state.append({"key": tuple(r[:k]), "rid": r[k], "lo": lo, "hi": hi, "rank": r[k + 3], "n": r[k + 6], "below": 0, "size": r[k + 6]})
+    schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("rid", T.IntegerType()),
+            T.StructField("lo", T.DoubleType()),
+            T.StructField("hi", T.DoubleType()),
+        ]
+    )
+    for _ in range(16):
+        active = [st for st in state if st["size"] > max_candidates and st["hi"] > st["lo"]]
+        if not active:
+            break
+        frame = spark.createDataFrame([(*st["key"], st["rid"], st["lo"], st["hi"]) for st in active], schema)
+        joined = v.join(F.broadcast(frame), keys, "inner")
+        b = _bucket(F.col("_v"), F.col("lo"), F.col("hi"))
+        counts = joined.groupBy(*keys, "rid", b.alias("b")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")
+        ).collect()
+        hist: dict[tuple, list] = {}
+        for c in counts:
+            hist.setdefault((tuple(c[x] for x in keys), c["rid"]), []).append(c)
+        for st in active:
+            cells = sorted(hist.get((st["key"], st["rid"]), []), key=lambda c: c["b"])
+            cum = 0
+            for c in cells:
+                if cum + c["c"] >= st["rank"]:
+                    if c["b"] in (-1, _BUCKETS):
+                        raise RuntimeError("quantile bracket missed its rank")
+                    st["lo"], st["hi"], st["size"] = c["mn"], c["mx"], c["c"]
+                    break
+                cum += c["c"]
+    out = []
+    for st in state:
+        out.append([*st["key"], st["rid"], st["lo"], st["hi"], st["rank"], None, None, st["n"]])
+    return out
+
+
 def approx_quantiles(
     values: DataFrame,
     keys: Sequence[str],

@@ -8,6 +8,7 @@ fences), never by the number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -175,32 +176,55 @@ def correlations(
     column's variance is exactly zero in any partitioning, so "varies" is
     ``var_pop > 0``. ``complete`` names columns known to hold no nulls (for
     example measures that cleaning requires); pairs of them share per-column
-    variances, other pairs carry variances over their common rows.
+    variances, other pairs carry variances over their common rows. The
+    aggregate has one row per group (groups must be few, e.g. months); it is
+    reshaped into pairs on the driver.
     """
     cols = list(columns)
     full = set(complete)
+    spark = df.sparkSession
     aggs = [F.var_pop(F.col(c).cast("double")).alias(f"var{i}") for i, c in enumerate(cols)]
-    entries = []
+    pairs = []
     for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
+        for j in range(i + 1, len(cols)):
             b = cols[j]
             xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
             tag = f"{i}_{j}"
-            if i == j:
-                r = F.when(F.col(f"var{i}") > 0, F.lit(1.0))
-                entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
-                continue
-            if a in full and b in full:
-                var_a, var_b = F.col(f"var{i}"), F.col(f"var{j}")
-            else:
+            shared = a in full and b in full
+            if not shared:
                 aggs += [
                     F.var_pop(F.when(xb.isNotNull(), xa)).alias(f"vara{tag}"),
                     F.var_pop(F.when(xa.isNotNull(), xb)).alias(f"varb{tag}"),
                 ]
-                var_a, var_b = F.col(f"vara{tag}"), F.col(f"varb{tag}")
             aggs.append(F.covar_pop(xa, xb).alias(f"cov{tag}"))
-            r = F.when((var_a > 0) & (var_b > 0), F.col(f"cov{tag}") / F.sqrt(var_a * var_b))
-            entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
-            entries.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), r.alias("r")))
-    wide = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return wide.select(*keys, F.inline(F.array(*entries)))
+            pairs.append((i, j, tag, shared))
+    wide = (df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)).collect()
+
+    def corr(row, i, j, tag, shared):
+        va = row[f"var{i}"] if shared else row[f"vara{tag}"]
+        vb = row[f"var{j}"] if shared else row[f"varb{tag}"]
+        cov = row[f"cov{tag}"]
+        if va is None or vb is None or cov is None or not (va > 0 and vb > 0):
+            return None
+        return cov / math.sqrt(va * vb)
+
+    out = []
+    for row in wide:
+        key = tuple(row[k] for k in keys)
+        for i, c in enumerate(cols):
+            v = row[f"var{i}"]
+            out.append((*key, c, c, 1.0 if v is not None and v > 0 else None))
+        for i, j, tag, shared in pairs:
+            r = corr(row, i, j, tag, shared)
+            out.append((*key, cols[i], cols[j], r))
+            out.append((*key, cols[j], cols[i], r))
+    by_name = {f.name: f.dataType for f in df.schema.fields}
+    schema = T.StructType(
+        [T.StructField(k, by_name[k], True) for k in keys]
+        + [
+            T.StructField("x", T.StringType()),
+            T.StructField("y", T.StringType()),
+            T.StructField("r", T.DoubleType()),
+        ]
+    )
+    return spark.createDataFrame(out, schema)

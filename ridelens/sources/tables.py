@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from ridelens.feeds import Feed
 from ridelens.sources import schemas
 
-# A four-digit year and two-digit month inside a landing file name, e.g. 2023-06.
-MONTH_IN_FILE_NAME = r"(\d{4}-\d{2})"
+# The last four-digit year and two-digit month in a landing file's path, e.g. …/2023-06.parquet.
+MONTH_IN_FILE_PATH = r".*(\d{4}-\d{2})"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -52,14 +52,15 @@ def read_landing(spark: SparkSession, path: str, feed: Feed, file_format: str |
     """Landing trips of every month under ``path`` with the feed's declared schema.
 
     One scan covers all monthly files. When the files carry no ``month``
-    column, the month is taken from each file's name (``…/2023-06.parquet``).
+    column, the month is taken from each file's path (``…/2023-06.parquet``,
+    a file or a folder of part files).
     """
     fmt = _format_of(path, file_format)
     df = read_table(spark, path, feed.landing_schema, fmt)
     physical = spark.read.format(fmt).load(path).columns if fmt == "parquet" else []
     if fmt == "parquet" and "month" not in physical:
         df = df.withColumn(
-            "month", F.regexp_extract(F.col("_metadata.file_name"), MONTH_IN_FILE_NAME, 1)
+            "month", F.regexp_extract(F.col("_metadata.file_path"), MONTH_IN_FILE_PATH, 1)
         )
     return df.select(*[f.name for f in feed.landing_schema.fields])
 

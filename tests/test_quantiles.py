@@ -30,8 +30,8 @@ def test_nearest_rank_fences_example(spark):
     assert (row["lo"], row["hi"]) == (-10.0, 22.0)
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_exact_ranks_match_sorting_in_any_partitioning(spark, partitions):
+@pytest.mark.parametrize("partitions, max_candidates", [(1, quantiles.MAX_CANDIDATES), (7, quantiles.MAX_CANDIDATES), (5, 40)])
+def test_exact_ranks_match_sorting_in_any_partitioning(spark, partitions, max_candidates):
     rng = random.Random(7)
     rows = []
     for g, n in (("a", 5), ("b", 1000), ("c", 40000)):
@@ -47,7 +47,10 @@ def test_exact_ranks_match_sorting_in_any_partitioning(spark, partitions):
         quantiles.RankRequest("q1b", 0.25, "upper"),
         quantiles.RankRequest("p50", 0.5),
     ]
-    got = {r["g"]: r for r in quantiles.exact_ranks(df, ["g"], "v", reqs, accuracy=1000).collect()}
+    got = {
+        r["g"]: r
+        for r in quantiles.exact_ranks(df, ["g"], "v", reqs, accuracy=1000, max_candidates=max_candidates).collect()
+    }
     for g in ("a", "b", "c"):
         values = [v for k, v in rows if k == g and v is not None]
         assert got[g]["n"] == len(values)

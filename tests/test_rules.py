@@ -55,9 +55,10 @@ def test_zero_distance_is_a_null_ratio_not_an_error(spark):
 
 
 def test_month_window_is_half_open(spark):
+    late = datetime(2023, 6, 30, 23, 50, 0)
     rows = [
-        _taxi_row(1, tpep_dropoff_datetime=datetime(2023, 6, 30, 23, 59, 59, 500000)),
-        _taxi_row(2, tpep_dropoff_datetime=datetime(2023, 7, 1, 0, 0, 0)),
+        _taxi_row(1, tpep_pickup_datetime=late, tpep_dropoff_datetime=datetime(2023, 6, 30, 23, 59, 59, 500000)),
+        _taxi_row(2, tpep_pickup_datetime=late, tpep_dropoff_datetime=datetime(2023, 7, 1, 0, 0, 0)),
         _taxi_row(3, tpep_pickup_datetime=datetime(2023, 5, 31, 23, 59, 59)),
     ]
     rules = _rules(spark, rows)
