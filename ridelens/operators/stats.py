@@ -168,56 +168,110 @@ def correlations(
     """Pearson correlation of every ordered pair of columns, long form ``(keys, x, y, r)``.
 
     Pairwise deletion: each pair uses the rows where both values are present.
-    r is null unless both columns vary over those rows, so a constant column
-    yields null even on the diagonal; a varying column has r = 1 with itself.
-
-    All pairs come from one aggregation of Spark's streaming (Welford) moment
-    aggregates, which merge partitions without cancellation: a constant
-    column's variance is exactly zero in any partitioning, so "varies" is
-    ``var_pop > 0``. ``complete`` names columns known to hold no nulls (for
-    example measures that cleaning requires); pairs of them share per-column
-    variances, other pairs carry variances over their common rows. The
-    aggregate has one row per group (groups must be few, e.g. months); it is
-    reshaped into pairs on the driver.
+    r is null unless both columns vary (min < max) over those rows, so a
+    constant column yields null even on the diagonal; a varying column has r = 1
+    with itself.
+
+    ``complete`` names columns known to hold no nulls (for example measures
+    that cleaning requires); columns found without nulls count as complete
+    too. Pairs of complete columns use the two-pass centred algorithm:
+    one pass for per-group means and ranges, one pass of plain sums of
+    centred products. Pairs with a column that may hold nulls use Spark's
+    streaming co-moment aggregates over their common rows, where a constant
+    column's variance is exactly zero. Both are free of the cancellation of
+    raw sums. The aggregates have one row per group (groups must be few, e.g.
+    months); they are reshaped into pairs on the driver.
     """
     cols = list(columns)
-    full = set(complete)
+    declared = set(complete)
     spark = df.sparkSession
-    aggs = [F.var_pop(F.col(c).cast("double")).alias(f"var{i}") for i, c in enumerate(cols)]
+    keys = list(keys)
+
+    # Pass 1: size, means, ranges and non-null counts; a column without nulls in
+    # any group is complete as well.
+    first_aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in cols:
+        x = F.col(c).cast("double")
+        first_aggs += [
+            F.avg(x).alias(f"m_{c}"),
+            F.min(x).alias(f"lo_{c}"),
+            F.max(x).alias(f"hi_{c}"),
+            F.count(x).alias(f"nn_{c}"),
+        ]
+    first = (df.groupBy(*keys).agg(*first_aggs) if keys else df.agg(*first_aggs)).collect()
+    stats_by_key = {tuple(r[k] for k in keys): r for r in first}
+    full = [c for c in cols if c in declared or all(r[f"nn_{c}"] == r["_n"] for r in first)]
+
+    # Pass 2: centred sums for complete pairs, co-moments for the others.
+    centred = {}
+    if full:
+        if keys:
+            means = spark.createDataFrame(
+                [(*key, *[r[f"m_{c}"] for c in full]) for key, r in stats_by_key.items()],
+                T.StructType(
+                    [f for f in df.schema.fields if f.name in keys]
+                    + [T.StructField(f"m_{c}", T.DoubleType()) for c in full]
+                ),
+            )
+            base = df.join(F.broadcast(means), keys, "inner")
+            for c in full:
+                centred[c] = F.col(c).cast("double") - F.col(f"m_{c}")
+        else:
+            base = df
+            row = first[0] if first else None
+            for c in full:
+                mean = row[f"m_{c}"] if row is not None and row[f"m_{c}"] is not None else 0.0
+                centred[c] = F.col(c).cast("double") - F.lit(mean)
+    else:
+        base = df
+    aggs = []
     pairs = []
     for i, a in enumerate(cols):
-        for j in range(i + 1, len(cols)):
+        for j in range(i, len(cols)):
             b = cols[j]
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
             tag = f"{i}_{j}"
-            shared = a in full and b in full
-            if not shared:
+            if a in centred and b in centred:
+                aggs.append(F.sum(centred[a] * centred[b]).alias(f"s{tag}"))
+                pairs.append((i, j, tag, True))
+            else:
+                xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
+                both = xa.isNotNull() & xb.isNotNull()
                 aggs += [
-                    F.var_pop(F.when(xb.isNotNull(), xa)).alias(f"vara{tag}"),
-                    F.var_pop(F.when(xa.isNotNull(), xb)).alias(f"varb{tag}"),
+                    F.covar_pop(xa, xb).alias(f"cov{tag}"),
+                    F.var_pop(F.when(both, xa)).alias(f"va{tag}"),
+                    F.var_pop(F.when(both, xb)).alias(f"vb{tag}"),
+                    F.min(F.when(both, xa)).alias(f"loa{tag}"),
+                    F.max(F.when(both, xa)).alias(f"hia{tag}"),
+                    F.min(F.when(both, xb)).alias(f"lob{tag}"),
+                    F.max(F.when(both, xb)).alias(f"hib{tag}"),
                 ]
-            aggs.append(F.covar_pop(xa, xb).alias(f"cov{tag}"))
-            pairs.append((i, j, tag, shared))
-    wide = (df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)).collect()
-
-    def corr(row, i, j, tag, shared):
-        va = row[f"var{i}"] if shared else row[f"vara{tag}"]
-        vb = row[f"var{j}"] if shared else row[f"varb{tag}"]
-        cov = row[f"cov{tag}"]
-        if va is None or vb is None or cov is None or not (va > 0 and vb > 0):
-            return None
-        return cov / math.sqrt(va * vb)
+                pairs.append((i, j, tag, False))
+    wide = (base.groupBy(*keys).agg(*aggs) if keys else base.agg(*aggs)).collect()
 
     out = []
     for row in wide:
         key = tuple(row[k] for k in keys)
-        for i, c in enumerate(cols):
-            v = row[f"var{i}"]
-            out.append((*key, c, c, 1.0 if v is not None and v > 0 else None))
-        for i, j, tag, shared in pairs:
-            r = corr(row, i, j, tag, shared)
-            out.append((*key, cols[i], cols[j], r))
-            out.append((*key, cols[j], cols[i], r))
+        st = stats_by_key.get(key)
+        for i, j, tag, is_centred in pairs:
+            a, b = cols[i], cols[j]
+            if is_centred:
+                varies = all(
+                    st[f"lo_{c}"] is not None and st[f"lo_{c}"] < st[f"hi_{c}"] for c in (a, b)
+                )
+                sab, saa, sbb = row[f"s{tag}"], row[f"s{i}_{i}"], row[f"s{j}_{j}"]
+                r = sab / math.sqrt(saa * sbb) if varies and saa > 0 and sbb > 0 else None
+            else:
+                varies = all(
+                    row[lo] is not None and row[lo] < row[hi]
+                    for lo, hi in ((f"loa{tag}", f"hia{tag}"), (f"lob{tag}", f"hib{tag}"))
+                )
+                va, vb, cov = row[f"va{tag}"], row[f"vb{tag}"], row[f"cov{tag}"]
+                r = cov / math.sqrt(va * vb) if varies and va and vb else None
+            if i == j:
+                out.append((*key, a, a, 1.0 if varies else None))
+            else:
+                out.append((*key, a, b, r))
+                out.append((*key, b, a, r))
     by_name = {f.name: f.dataType for f in df.schema.fields}
     schema = T.StructType(
         [T.StructField(k, by_name[k], True) for k in keys]
