@@ -51,10 +51,6 @@ class Feed:
     def clean_columns(self) -> list[str]:
         return [f.name for f in self.clean_schema.fields]
 
-    @property
-    def pickup(self) -> str:
-        return "pickup_datetime"
-
     def rule_names(self) -> list[str]:
         names = ["licensee"] if self.licensee else []
         names += ["null", "zone", "time", "negative", "non_positive"]
@@ -99,7 +95,7 @@ def _derive_rideshare(df: DataFrame) -> DataFrame:
         {
             "total_amount": derive.left_to_right_sum(RIDESHARE_CHARGES),
             "waiting_time": derive.elapsed_minutes("request_datetime", "on_scene_datetime"),
-            "trip_time": F.col("trip_time").cast("double") / F.lit(60.0),
+            "trip_time": derive.seconds_to_minutes("trip_time"),
         }
     ).withColumn("fare_per_miles", derive.ratio("total_amount", "trip_distance"))
 

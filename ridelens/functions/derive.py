@@ -22,7 +22,9 @@ def elapsed_minutes(start: str | Column, end: str | Column) -> Column:
 
 
 def seconds_to_minutes(seconds: str | Column) -> Column:
-    return F.col(seconds).cast("double") / F.lit(60.0) if isinstance(seconds, str) else seconds.cast("double") / F.lit(60.0)
+    """Whole or fractional seconds as fractional minutes."""
+    c = F.col(seconds) if isinstance(seconds, str) else seconds
+    return c.cast("double") / F.lit(60.0)
 
 
 def left_to_right_sum(columns: Sequence[str]) -> Column:
@@ -58,14 +60,6 @@ def is_missing(name: str, dtype: str) -> Column:
     return c.isNull()
 
 
-def any_null(names: Sequence[str]) -> Column:
-    """True when any listed column is null (NaN is a value here)."""
-    cond = F.lit(False)
-    for name in names:
-        cond = cond | F.col(name).isNull()
-    return cond
-
-
 def timestamp_parts(name: str) -> dict[str, Column]:
     """Year, month, day of month, hour and minute of a timestamp column."""
     c = F.col(name)

@@ -75,6 +75,26 @@ def top_k_per_metric(metrics: DataFrame, metric_names: Sequence[str], k: int = 5
     return ranked.where(F.col("rank") <= k).select("metric", "rank", key, "value")
 
 
+def top_k_rows(metrics: DataFrame, metric: str, k: int = 5, key: str = "PULocationID") -> DataFrame:
+    """The k rows with the largest metric (ties to the smaller key), all columns kept, with rank 1..k."""
+    w = Window.orderBy(F.desc_nulls_last(metric), F.asc(key))
+    ranked = metrics.where(F.col(metric).isNotNull()).withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k)
+
+
+# Most rows of a per-zone table that is materialised on the driver for reuse.
+MAX_ZONE_ROWS = 1_000_000
+
+
+def small_table(df: DataFrame, max_rows: int = MAX_ZONE_ROWS) -> DataFrame:
+    """Compute a small per-zone result once and keep it as a local table, so that several
+    outputs built from it do not recompute the trips behind it."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"more than {max_rows} rows in a per-zone table")
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def fleet_ratios(per_zone: DataFrame, with_waiting: bool) -> DataFrame:
     """One row of ratios of sums over all zones: per mile, per trip, miles per trip."""
     aggs = [

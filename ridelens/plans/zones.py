@@ -67,14 +67,12 @@ def rideshare_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_top_earning_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five pickup zones with the highest trip-weighted taxi earnings after cleaning, named."""
     metrics = taxi_zone_metrics(spark, data_dir)
-    top = zones.top_k_per_metric(metrics, ["proportion_of_total_amount"], 5).select("rank", "PULocationID")
+    top = zones.top_k_rows(metrics, "proportion_of_total_amount", 5)
     lookup = tables.read_zone_lookup(spark, tables.table_path(data_dir, "taxi_zones")).select(
         F.col("LocationID").alias("PULocationID"), "Zone"
     )
-    out = (
-        top.join(metrics, "PULocationID", "inner")
-        .join(F.broadcast(lookup), "PULocationID", "left")
-        .select("rank", "PULocationID", "Zone", "total_trips", "total_amount", "proportion_of_total_amount")
+    out = top.join(F.broadcast(lookup), "PULocationID", "left").select(
+        "rank", "PULocationID", "Zone", "total_trips", "total_amount", "proportion_of_total_amount"
     )
     return out.orderBy("rank")
 
@@ -125,7 +123,8 @@ def monthly_fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _map_layers(spark: SparkSession, data_dir: str, feed: Feed, layers: dict[str, str]) -> DataFrame:
     """Every outlined zone with its metrics and a six-class shade per metric; GeoJSON per layer."""
-    metrics = zone_metrics(spark, data_dir, feed)
+    # One row per zone: computed once, then shared by the returned table and every layer.
+    metrics = zones.small_table(zone_metrics(spark, data_dir, feed))
     first = geometry.distinct_zone_shapes(_shapes(spark, data_dir))
     bound = first.select("LocationID").join(
         metrics.withColumnRenamed("PULocationID", "LocationID"), "LocationID", "left"
@@ -135,6 +134,7 @@ def _map_layers(spark: SparkSession, data_dir: str, feed: Feed, layers: dict[str
         *layers.keys(),
         *[zones.equal_width_class(metric).alias(cls) for metric, cls in layers.items()],
     )
+    classed = zones.small_table(classed)
     out_dir = new_output_folder(spark, f"{feed.name}_zone_map_layers")
     layer_rows = first.join(classed, "LocationID", "inner")
     for metric, cls in layers.items():

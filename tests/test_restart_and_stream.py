@@ -52,3 +52,29 @@ def test_stream_resumes_without_doubling(spark, small_dir):
     assert_same_rows(clean_stream.published_cleaned(spark, out, feed), run_sql(small_dir, cleaning.RIDESHARE_CLEAN_SQL))
     means = spark.read.parquet(f"{out}/daily_means").select("pickup_date", *feed.measures)
     assert_same_rows(means, run_sql(small_dir, analysis.RIDESHARE_DAILY_MEANS_SQL))
+
+
+def test_stream_over_split_arrivals_equals_batch_cleaning(spark, small_dir):
+    feed = feeds.TAXI
+    landing = tables.read_landing(spark, tables.table_path(small_dir, feed.landing_table), feed)
+    months = sorted(r["month"] for r in landing.select("month").distinct().collect())
+    source = _folder(spark, "arrivals")
+    out = _folder(spark, "arrivals-out")
+    zones = tables.table_path(small_dir, "taxi_zones")
+
+    def deliver(files):
+        # Each month lands as two files (odd and even trip ids), so a month spans batches.
+        for month, half in files:
+            part = landing.where((F.col("month") == month) & (F.col("trip_id") % 2 == half))
+            part.coalesce(1).write.parquet(f"{source}/landing/{month}-{half}")
+
+    first = [(m, h) for m in months[:3] for h in (0, 1)] + [(months[3], 0)]
+    rest = [(months[3], 1)] + [(m, h) for m in months[4:] for h in (0, 1)]
+    deliver(first)
+    glob = f"{source}/landing/*"
+    q = clean_stream.start_cleaning_stream(spark, glob, zones, feed, out)
+    q.awaitTermination()
+    deliver(rest)
+    q = clean_stream.start_cleaning_stream(spark, glob, zones, feed, out)
+    q.awaitTermination()
+    assert_same_rows(clean_stream.published_cleaned(spark, out, feed), run_sql(small_dir, cleaning.TAXI_CLEAN_SQL))
