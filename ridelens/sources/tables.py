@@ -9,14 +9,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.feeds import Feed
 from ridelens.sources import schemas
 
-# The last four-digit year and two-digit month in a landing file's path, e.g. …/2023-06.parquet.
-MONTH_IN_FILE_PATH = r".*(\d{4}-\d{2})"
+# The month of a landing file: the last path segment that ends in a four-digit year and two-digit
+# month plus file extensions, e.g. …/2023-06.parquet, …/yellow_2023-06.parquet/part-0.parquet.
+MONTH_IN_FILE_PATH = r".*/[^/]*?(\d{4}-\d{2})(?:\.[A-Za-z0-9]+)*(?:/|$)"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -51,20 +53,29 @@ def read_table(
 def read_landing(spark: SparkSession, path: str, feed: Feed, file_format: str | None = None) -> DataFrame:
     """Landing trips of every month under ``path`` with the feed's declared schema.
 
-    One scan covers all monthly files. When the files carry no ``month``
-    column, the month is taken from each file's path (``…/2023-06.parquet``,
-    a file or a folder of part files).
+    One scan covers all monthly files. When neither the files nor ``month=``
+    folders carry a ``month`` column, every file below ``path`` is read and
+    the month is taken from its path (``…/2023-06.parquet``, a file or a
+    folder of part files).
     """
     fmt = _format_of(path, file_format)
-    df = read_table(spark, path, feed.landing_schema, fmt)
-    physical = spark.read.format(fmt).load(path).columns if fmt == "parquet" else []
-    if fmt == "parquet" and "month" not in physical:
-        df = df.withColumn(
-            "month", F.regexp_extract(F.col("_metadata.file_path"), MONTH_IN_FILE_PATH, 1)
-        )
+    if fmt != "parquet" or "month" in _discoverable_columns(spark, path, fmt):
+        df = read_table(spark, path, feed.landing_schema, fmt)
+    else:
+        # Month folders or files named YYYY-MM: read every file below the path.
+        df = spark.read.format(fmt).schema(feed.landing_schema).option("recursiveFileLookup", True).load(path)
+        df = df.withColumn("month", F.regexp_extract(F.col("_metadata.file_path"), MONTH_IN_FILE_PATH, 1))
     return df.select(*[f.name for f in feed.landing_schema.fields])
 
 
+def _discoverable_columns(spark: SparkSession, path: str, fmt: str) -> list[str]:
+    """Columns Spark finds at ``path`` (file footers and ``k=v`` folders); none if it cannot."""
+    try:
+        return spark.read.format(fmt).load(path).columns
+    except AnalysisException:
+        return []
+
+
 def read_zone_lookup(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Zone lookup: LocationID, Borough, Zone, service_zone; text kept exactly as stored."""
     return read_table(spark, path, schemas.ZONE_LOOKUP, file_format).select(

@@ -72,3 +72,14 @@ def test_cleaning_plan_has_no_python_and_broadcasts_dimensions(spark, small_dir)
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert python_node not in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_a_folder_of_monthly_datasets_is_one_scan(spark, small_dir):
+    landing = tables.read_landing(spark, f"{small_dir}/taxi_trips.parquet", feeds.TAXI)
+    folder = _folder(spark, "layer")
+    for month in ("2023-06", "2023-07"):
+        landing.where(F.col("month") == month).drop("month").write.parquet(f"{folder}/{month}.parquet")
+    back = tables.read_landing(spark, folder, feeds.TAXI)
+    got = {r["month"]: r["count"] for r in back.groupBy("month").count().collect()}
+    want = {r["month"]: r["count"] for r in landing.where(F.col("month").isin("2023-06", "2023-07")).groupBy("month").count().collect()}
+    assert got == want
