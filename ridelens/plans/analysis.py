@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelens import feeds
 from ridelens.feeds import Feed
@@ -84,6 +85,12 @@ def taxi_vendor_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.group_means(cleaned_trips(spark, data_dir, feeds.TAXI), ["VendorID"], feeds.TAXI.measures, "average_")
 
 
+def rideshare_base_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each rideshare measure per dispatching base (exact text), named average_<measure>."""
+    trips = cleaned_trips(spark, data_dir, feeds.RIDESHARE)
+    return stats.group_means(trips, ["dispatching_base_num"], feeds.RIDESHARE.measures, "average_")
+
+
 # ---- ranges and distributions ------------------------------------------------
 
 
@@ -161,9 +168,7 @@ def rideshare_weather_correlations(spark: SparkSession, data_dir: str) -> DataFr
 # ---- enrichment and curated layers ----------------------------------------------
 
 
-def _enriched_schema(feed: Feed):
-    from pyspark.sql import types as T
-
+def _enriched_schema(feed: Feed) -> T.StructType:
     return T.StructType(
         list(feed.clean_schema.fields) + [T.StructField(c, T.DoubleType(), True) for c in WEATHER_COLUMNS]
     )
@@ -213,6 +218,13 @@ def taxi_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.fixed_size_sample(cleaned_trips(spark, data_dir, feeds.TAXI), FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
 
 
+def rideshare_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly 10,000 cleaned rideshare trips (or all, if fewer), drawn repeatably without replacement."""
+    return sampling.fixed_size_sample(
+        cleaned_trips(spark, data_dir, feeds.RIDESHARE), FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -263,6 +275,14 @@ TAXI_VENDOR_AVERAGES_SQL = with_views(
 )
 
 
+RIDESHARE_BASE_AVERAGES_SQL = with_views(
+    {"clean": RIDESHARE_CLEAN_SQL},
+    "SELECT dispatching_base_num, "
+    + ", ".join(f"avg(CAST({m} AS DOUBLE)) AS average_{m}" for m in feeds.RIDESHARE.measures)
+    + " FROM clean GROUP BY dispatching_base_num",
+)
+
+
 def _ranges_sql(clean_sql: str, feed: Feed) -> str:
     per = " UNION ALL ".join(
         f"SELECT month, '{m}' AS column_name, min(CAST({m} AS DOUBLE)) AS min_value, "

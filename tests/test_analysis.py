@@ -13,6 +13,7 @@ JOBS = [
     "rideshare_hourly_means",
     "mean_points",
     "taxi_vendor_averages",
+    "rideshare_base_averages",
     "taxi_cleaned_ranges",
     "rideshare_cleaned_ranges",
     "taxi_measure_histograms",
