@@ -180,27 +180,46 @@ def open_cleaning(spark: SparkSession, data_dir: str, feed: Feed, months: Iterab
 
 @dataclass(frozen=True)
 class PublishedCleaning:
+    trips_path: str
     cleaned_path: str
     rejected_path: str
     audit_path: str
 
 
+def published_paths(out_dir: str) -> PublishedCleaning:
+    """Layout of a published cleaning: one trips table partitioned by status and month.
+
+    ``status=cleaned`` holds the cleaned rows and ``status=rejected`` the
+    quarantined landing rows with the rule they failed; each folder reads as a
+    month-partitioned table of its own.
+    """
+    trips = f"{out_dir}/trips"
+    return PublishedCleaning(trips, f"{trips}/status=cleaned", f"{trips}/status=rejected", f"{out_dir}/audit")
+
+
 def publish(cleaning: Cleaning, out_dir: str) -> PublishedCleaning:
     """Write cleaned rows, rejected rows and the audit under ``out_dir``.
 
-    The cleaned and rejected tables are partitioned by month. Only the
-    months being processed are replaced; a processed month left without rows
-    becomes empty; other months keep what they held. Re-running the same
-    months after a stop gives the same tables.
+    Cleaned and rejected rows are written by one job into a table
+    partitioned by status and month. Only the months being processed are
+    replaced; a processed month left without rows becomes empty; other months
+    keep what they held. Re-running the same months after a stop gives the
+    same tables.
 
-    Besides the two fence passes, the landing rows are read twice in full
-    (once per written table). The audit is then assembled from the rejected
-    table's month and rule columns and a month-only scan of the landing rows.
+    Besides the two fence passes, the landing rows are read once in full. The
+    audit is then assembled from the rejected rows' month and rule columns and
+    a month-only scan of the landing rows.
     """
     spark = cleaning.landing.sparkSession
-    paths = PublishedCleaning(f"{out_dir}/cleaned", f"{out_dir}/rejected", f"{out_dir}/audit")
-    sinks.write_months(cleaning.cleaned, paths.cleaned_path, [], [])
-    sinks.write_months(cleaning.rejected, paths.rejected_path, [], [])
+    paths = published_paths(out_dir)
+    status = F.when(F.col("rule").isNull(), F.lit("cleaned")).otherwise(F.lit("rejected"))
+    rows = cleaning.flagged.withColumn("status", status)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("status", "month")
+        .parquet(paths.trips_path)
+    )
 
     landing = cleaning.landing
     if cleaning.months is not None:
@@ -232,8 +251,9 @@ def publish(cleaning: Cleaning, out_dir: str) -> PublishedCleaning:
     processed = sorted({row["month"] for row in audit_rows} | set(cleaning.months or []))
     with_clean = [row["month"] for row in audit_rows if row["after"] > 0]
     with_rejected = [row["month"] for row in audit_rows if row["before"] > row["after"]]
-    sinks.empty_months(spark, paths.cleaned_path, cleaning.cleaned.schema, set(processed) - set(with_clean))
-    sinks.empty_months(spark, paths.rejected_path, cleaning.rejected.schema, set(processed) - set(with_rejected))
+    stored = T.StructType([f for f in rows.schema.fields if f.name != "status"])
+    sinks.empty_months(spark, paths.cleaned_path, stored, set(processed) - set(with_clean))
+    sinks.empty_months(spark, paths.rejected_path, stored, set(processed) - set(with_rejected))
     audit_df = spark.createDataFrame(audit_rows, audit.schema)
     audit_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
         paths.audit_path

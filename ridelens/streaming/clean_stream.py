@@ -93,4 +93,4 @@ def start_cleaning_stream(
 
 
 def published_cleaned(spark: SparkSession, out_dir: str, feed: Feed) -> DataFrame:
-    return cleaning.read_cleaned(spark, f"{out_dir}/published/cleaned", feed)
+    return cleaning.read_cleaned(spark, cleaning.published_paths(f"{out_dir}/published").cleaned_path, feed)

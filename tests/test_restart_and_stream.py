@@ -21,13 +21,14 @@ def test_restart_replaces_only_processed_months(spark, small_dir):
     months = sorted(r["month"] for r in landing.select("month").distinct().collect())
     # made-up earlier state: one month holds rows that never went through the rules
     stale = feeds.working_frame(feed, landing.where(F.col("month") == months[0])).select(*feed.clean_columns)
-    stale.write.mode("overwrite").partitionBy("month").parquet(f"{table}/cleaned")
+    cleaned_path = cleaning.published_paths(table).cleaned_path
+    stale.write.mode("overwrite").partitionBy("month").parquet(cleaned_path)
     cleaning.clean_months(spark, small_dir, feed, table, months[1:3])
-    got = cleaning.read_cleaned(spark, f"{table}/cleaned", feed)
+    got = cleaning.read_cleaned(spark, cleaned_path, feed)
     assert got.where(F.col("month") == months[0]).count() == stale.count()
     cleaning.clean_months(spark, small_dir, feed, table)
     cleaning.clean_months(spark, small_dir, feed, table, months[:2])
-    assert_same_rows(cleaning.read_cleaned(spark, f"{table}/cleaned", feed), run_sql(small_dir, cleaning.TAXI_CLEAN_SQL))
+    assert_same_rows(cleaning.read_cleaned(spark, cleaned_path, feed), run_sql(small_dir, cleaning.TAXI_CLEAN_SQL))
 
 
 def test_processed_month_without_survivors_is_emptied(spark, small_dir):
@@ -35,7 +36,7 @@ def test_processed_month_without_survivors_is_emptied(spark, small_dir):
     table = _folder(spark, "emptied")
     cleaning.clean_months(spark, small_dir, feed, table)
     cleaning.clean_months(spark, small_dir, feed, table, ["2023-06", "1999-01"])
-    got = cleaning.read_cleaned(spark, f"{table}/cleaned", feed)
+    got = cleaning.read_cleaned(spark, cleaning.published_paths(table).cleaned_path, feed)
     assert got.where(F.col("month") == "1999-01").count() == 0
     assert got.count() == run_sql(small_dir, cleaning.TAXI_CLEAN_SQL).shape[0]
 
