@@ -11,9 +11,11 @@ code rules): ``licensee``, ``null``, ``zone``, ``time``, ``negative``,
 ``non_positive``, ``vendor``, ``rate_code``, ``payment_type``,
 ``distance_cap``, ``time_cap``, ``fence``.
 
-Scans of the landing files: two to find the fences (a sketch pass and a
-refinement pass), then one per published output. Only per-month fences and
-audit counts ever reach the driver.
+Scans of the landing files: one to evaluate the rules and write the fence
+input (month and fare per mile of the rows that reach the fence) as a small
+table, whose two quantile passes then read that table, and one to publish
+cleaned and rejected rows together. Only per-month fences and audit counts ever reach the
+driver.
 """
 
 from __future__ import annotations
@@ -132,9 +134,18 @@ class Cleaning:
 
     @cached_property
     def fences(self) -> DataFrame:
-        """Exact fences, computed once and kept as a small local table (one row per month)."""
+        """Exact fences, computed once and kept as a small local table (one row per month).
+
+        The fence input (month and fare per mile of the rows that pass every
+        other rule) is written once as a two-column table below the shared
+        checkpoint folder, so the landing rows are scanned once for both
+        quantile passes and the passes survive lost executors.
+        """
         spark = self.landing.sparkSession
-        fence_rows = exact_fences(self.tagged.where(F.col("_pre_rule").isNull())).collect()
+        reached = self.tagged.where(F.col("_pre_rule").isNull()).select("month", "fare_per_miles")
+        folder = new_output_folder(spark, f"{self.feed.name}_fence_input")
+        reached.write.parquet(folder)
+        fence_rows = exact_fences(spark.read.parquet(folder)).collect()
         return F.broadcast(spark.createDataFrame(fence_rows, FENCE_SCHEMA))
 
     @cached_property
