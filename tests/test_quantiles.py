@@ -2,6 +2,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridelens.operators import quantiles
@@ -61,3 +63,22 @@ def test_exact_ranks_match_sorting_in_any_partitioning(spark, partitions, max_ca
 def test_empty_input_gives_no_groups(spark):
     df = spark.createDataFrame([], "g string, v double")
     assert quantiles.exact_ranks(df, ["g"], "v", [quantiles.RankRequest("a", 0.5)]).count() == 0
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=300),
+    p=st.sampled_from([0.1, 0.25, 0.5, 0.75, 0.9]),
+    partitions=st.integers(min_value=1, max_value=6),
+)
+def test_exact_ranks_property(spark, values, p, partitions):
+    df = spark.createDataFrame([(float(v) / 4,) for v in values], "v double").repartition(partitions)
+    reqs = [
+        quantiles.RankRequest("near", p),
+        quantiles.RankRequest("lo", p, "lower"),
+        quantiles.RankRequest("hi", p, "upper"),
+    ]
+    got = quantiles.exact_ranks(df, [], "v", reqs, accuracy=100, max_candidates=8).collect()[0]
+    xs = [float(v) / 4 for v in values]
+    for req in reqs:
+        assert got[req.name] == _brute(xs, req.p, req.kind)
