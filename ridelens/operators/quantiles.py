@@ -205,10 +205,11 @@ def _bucket(v: F.Column, lo: F.Column, hi: F.Column) -> F.Column:
 def _narrow(v: DataFrame, keys, key_fields, rows, max_candidates: int):
     """Shrink oversized brackets with histogram passes; returns rows with the same layout.
 
-    Each row is [keys..., rid, lo, hi, rank, min, max, n]. Narrowed rows get
-    bracket bounds equal to their bucket's edges and keep the rank; because
-    the final pass counts everything below ``lo`` again, the bucket's own
-    edges (taken from the rows themselves) keep the result exact.
+    Each row is [keys..., rid, lo, hi, rank, min, max, n]. A narrowed row's
+    bracket becomes the smallest and largest value found in the bucket that
+    holds its rank. Bucket numbers grow with the value, so exactly the rows
+    of that bucket lie in the new bracket; the rank stays global because the
+    final pass counts everything below the bracket again.
     """
     spark = v.sparkSession
     k = len(keys)
