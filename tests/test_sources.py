@@ -83,3 +83,20 @@ def test_a_folder_of_monthly_datasets_is_one_scan(spark, small_dir):
     got = {r["month"]: r["count"] for r in back.groupBy("month").count().collect()}
     want = {r["month"]: r["count"] for r in landing.where(F.col("month").isin("2023-06", "2023-07")).groupBy("month").count().collect()}
     assert got == want
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_row_counts_read_only_the_month_column(spark, small_dir):
+    from ridelens.plans import profiling
+
+    plan = _plan(profiling.landing_row_counts(spark, small_dir))
+    assert "ReadSchema: struct<month:string>" in plan
+
+
+def test_chosen_months_are_filtered_in_the_scan(spark, small_dir):
+    run = cleaning.open_cleaning(spark, small_dir, feeds.TAXI, ["2023-07"])
+    plan = _plan(run.tagged)
+    assert "PushedFilters: [In(month, [2023-07]" in plan or "PushedFilters: [EqualTo(month,2023-07)" in plan
