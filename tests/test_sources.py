@@ -1,3 +1,5 @@
+import contextlib
+import io
 import uuid
 
 from pyspark.sql import functions as F
@@ -86,7 +88,10 @@ def test_a_folder_of_monthly_datasets_is_one_scan(spark, small_dir):
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_row_counts_read_only_the_month_column(spark, small_dir):
