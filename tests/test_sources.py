@@ -104,4 +104,5 @@ def test_row_counts_read_only_the_month_column(spark, small_dir):
 def test_chosen_months_are_filtered_in_the_scan(spark, small_dir):
     run = cleaning.open_cleaning(spark, small_dir, feeds.TAXI, ["2023-07"])
     plan = _plan(run.tagged)
-    assert "PushedFilters: [In(month, [2023-07]" in plan or "PushedFilters: [EqualTo(month,2023-07)" in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters:")]
+    assert any("EqualTo(month,2023-07)" in line or "In(month, [2023-07]" in line for line in pushed), pushed
