@@ -145,37 +145,62 @@ def exact_ranks(
     key_count = len(keys)
     if any(2 * (delta + eps) * r[-1] > max_candidates for r in bracket_rows):
         bracket_rows = _narrow(v, keys, key_fields, bracket_rows, max_candidates)
-    bracket_rows = [tuple(r[: key_count + 4]) for r in bracket_rows]
-    bracket_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("rid", T.IntegerType(), False),
-            T.StructField("lo", T.DoubleType(), True),
-            T.StructField("hi", T.DoubleType(), True),
-            T.StructField("rank", T.LongType(), False),
-        ]
+    # Requests of a group whose brackets coincide (the two ranks around one
+    # interpolation point, or every request of a small group) share one count.
+    bracket_ids: dict[tuple, int] = {}
+    bracket_list = []
+    rank_rows = []
+    for r in bracket_rows:
+        key = tuple(r[:key_count])
+        rid, lo, hi, rank = r[key_count], r[key_count + 1], r[key_count + 2], r[key_count + 3]
+        ident = (key, lo, hi)
+        if ident not in bracket_ids:
+            bracket_ids[ident] = len(bracket_list)
+            bracket_list.append((*key, len(bracket_list), lo, hi))
+        rank_rows.append((*key, bracket_ids[ident], rid, rank))
+    brackets = spark.createDataFrame(
+        bracket_list,
+        T.StructType(
+            key_fields
+            + [
+                T.StructField("bid", T.IntegerType(), False),
+                T.StructField("lo", T.DoubleType(), True),
+                T.StructField("hi", T.DoubleType(), True),
+            ]
+        ),
+    )
+    ranks = spark.createDataFrame(
+        rank_rows,
+        T.StructType(
+            key_fields
+            + [
+                T.StructField("bid", T.IntegerType(), False),
+                T.StructField("rid", T.IntegerType(), False),
+                T.StructField("rank", T.LongType(), False),
+            ]
+        ),
     )
-    brackets = spark.createDataFrame(bracket_rows, bracket_schema)
 
     # Pass 2: below / inside / above each bracket, counted per distinct inside value.
-    per_request = v.join(F.broadcast(brackets), keys, "inner")
+    per_bracket = v.join(F.broadcast(brackets), keys, "inner")
     cls = (
         F.when(F.col("lo").isNotNull() & (F.col("_v") < F.col("lo")), F.lit(0))
         .when(F.col("hi").isNotNull() & (F.col("_v") > F.col("hi")), F.lit(2))
         .otherwise(F.lit(1))
     )
     counts = (
-        per_request.select(*keys, "rid", "rank", cls.alias("cls"), F.when(cls == 1, F.col("_v")).alias("val"))
-        .groupBy(*keys, "rid", "rank", "cls", "val")
+        per_bracket.select(*keys, "bid", cls.alias("cls"), F.when(cls == 1, F.col("_v")).alias("val"))
+        .groupBy(*keys, "bid", "cls", "val")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     w = (
-        Window.partitionBy(*keys, "rid")
+        Window.partitionBy(*keys, "bid")
         .orderBy("cls", "val")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     picked = (
         counts.withColumn("cum", F.sum("cnt").over(w))
+        .join(F.broadcast(ranks), [*keys, "bid"], "inner")
         .where(F.col("cum") >= F.col("rank"))
         .groupBy(*keys, "rid")
         .agg(F.min(F.struct("cls", "val")).alias("_m"))
