@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,20 @@ def components(links: DataFrame, job: str) -> DataFrame:
         stars = written(small.union(lowest.select("a", F.col("low").alias("b"))).distinct(), job)
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each run of equal ``key``, also where a run spans several batches."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch[key].to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(batch)]
+        for begin, end in zip(cuts, cuts[1:], strict=False):
+            if waiting and waiting[0][key][0].as_py() != keys[begin]:
+                yield pa.concat_batches(waiting)
+                waiting = []
+            waiting.append(batch.slice(begin, end - begin))
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -158,11 +158,10 @@ def score_toxicity(docs: DataFrame, model: CompressionDistance) -> DataFrame:
     columns are kept and one named score is replaced. An empty table stays empty.
     """
     kept = [c for c in docs.columns if c != "score"]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = shared.value.score([text or "" for text in batch["text"].to_pylist()])
+            scores = model.score([text or "" for text in batch["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(scores, pa.float64())], names=[*kept, "score"])
 
     return docs.select(*kept).mapInArrow(score, docs.select(*kept, F.lit(0.0).cast("double").alias("score")).schema)
