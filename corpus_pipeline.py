@@ -36,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """As many words as there are, shared among the sources by weight; a document taken twice comes twice."""
-    return mixed_text(docs, mix(docs, share=1.0, block_words=256))
+    mixed = mixed_text(docs, mix(docs, share=1.0, block_words=256))
+    return mixed.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
