@@ -137,18 +137,20 @@ class CompressionDistance:
         return 1 / (1 + np.exp(-x @ self.weights))
 
 
-def fit_toxicity(labelled: DataFrame, most: int = 4000) -> CompressionDistance:
-    """A classifier fitted on at most ``most`` toxic and ``most`` ordinary rows of ``labelled``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> CompressionDistance:
+    """A classifier fitted on at most ``most`` toxic and ``most`` ordinary documents.
 
-    ``labelled`` has doc_id, text and toxic (1 or 0; other rows are left out). Rows are drawn
-    repeatably by a hash of their id. Without toxic rows nothing is toxic.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (1 or 0; other rows are left out).
+    Labels are drawn repeatably by a hash of their id, and only the drawn texts reach the driver.
+    Without toxic texts nothing is toxic.
     """
-
-    def drawn(label: int) -> list[str]:
-        rows = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        return [row.text for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text").collect()]
-
-    return CompressionDistance(drawn(1), drawn(0))
+    known = docs.where("text is not null").select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id")
+    drawn = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (1, 0)]
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1]).distinct()), "doc_id").where("text is not null")
+    texts = {1: [], 0: []}
+    for row in rows.select("toxic", "text").toLocalIterator():
+        texts[row.toxic].append(row.text)
+    return CompressionDistance(texts[1], texts[0])
 
 
 def score_toxicity(docs: DataFrame, model: CompressionDistance) -> DataFrame:
@@ -172,5 +174,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     labels = read_table(spark, data_dir, "labels").where(fold != 0).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
