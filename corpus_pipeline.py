@@ -23,7 +23,7 @@ from ridelens.llm.toxicity import fit_toxicity, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the classifier, fitted to the folder's labels, doesn't hold to be toxic."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
 
 
