@@ -113,17 +113,22 @@ def reproject_geometry(geometry: Column, proj: LambertConic = NY_LONG_ISLAND_FEE
     return F.transform(geometry, lambda poly: F.transform(poly, lambda ring: F.transform(ring, vertex)))
 
 
-def ring_moments(ring: Column) -> Column:
+def ring_moments(ring: Column, origin: Column | None = None) -> Column:
     """Shoelace sums of a closed ring: struct(area, mx, my).
 
+    With ``origin``, an ``[x, y]`` near the ring, the sums are taken relative to it, so that small
+    areas don't drown in the rounding of large coordinates.
+
     For each edge (x0, y0) -> (x1, y1): c = x0 y1 - x1 y0, area = Σc / 2,
     mx = Σ(x0 + x1) c / 6, my = Σ(y0 + y1) c / 6, in the ring's own winding.
     """
     zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
+    left, low = (origin[0], origin[1]) if origin is not None else (F.lit(0.0), F.lit(0.0))
+
     def add(acc: Column, i: Column) -> Column:
-        x0, y0 = ring[i][0], ring[i][1]
-        x1, y1 = ring[i + 1][0], ring[i + 1][1]
+        x0, y0 = ring[i][0] - left, ring[i][1] - low
+        x1, y1 = ring[i + 1][0] - left, ring[i + 1][1] - low
         c = x0 * y1 - x1 * y0
         return F.struct(
             (acc["a"] + c).alias("a"),

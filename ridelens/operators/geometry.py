@@ -54,12 +54,15 @@ def centroids(shapes: DataFrame, proj: geo.LambertConic | None = geo.NY_LONG_ISL
     negative, whatever their winding. Zero total area gives nulls.
     """
     geometry = geo.reproject_geometry(F.col("geometry"), proj) if proj is not None else F.col("geometry")
-    polys = shapes.select("shape_id", "LocationID", F.posexplode(geometry).alias("polygon", "_poly"))
-    rings = polys.select("shape_id", "LocationID", F.posexplode("_poly").alias("ring", "_ring"))
-    m = rings.select("shape_id", "LocationID", "ring", geo.ring_moments(F.col("_ring")).alias("_m"))
+    placed = shapes.select("shape_id", "LocationID", geometry.alias("_geometry"))
+    placed = placed.withColumn("_origin", F.get(F.get(F.get("_geometry", F.lit(0)), F.lit(0)), F.lit(0)))
+    polys = placed.select("shape_id", "LocationID", "_origin", F.posexplode("_geometry").alias("polygon", "_poly"))
+    rings = polys.select("shape_id", "LocationID", "_origin", F.posexplode("_poly").alias("ring", "_ring"))
+    moments = geo.ring_moments(F.col("_ring"), F.col("_origin")).alias("_m")
+    m = rings.select("shape_id", "LocationID", "_origin", "ring", moments)
     outer = F.when(F.col("ring") == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
     factor = F.when(F.col("_m.area") > 0, outer).when(F.col("_m.area") < 0, -outer).otherwise(F.lit(0.0))
-    sums = m.groupBy("shape_id", "LocationID").agg(
+    sums = m.groupBy("shape_id", "LocationID", "_origin").agg(
         F.sum(F.col("_m.area") * factor).alias("_a"),
         F.sum(F.col("_m.mx") * factor).alias("_mx"),
         F.sum(F.col("_m.my") * factor).alias("_my"),
@@ -67,8 +70,8 @@ def centroids(shapes: DataFrame, proj: geo.LambertConic | None = geo.NY_LONG_ISL
     return sums.select(
         "shape_id",
         "LocationID",
-        F.try_divide(F.col("_my"), F.col("_a")).alias("lat"),
-        F.try_divide(F.col("_mx"), F.col("_a")).alias("lon"),
+        (F.col("_origin")[1] + F.try_divide(F.col("_my"), F.col("_a"))).alias("lat"),
+        (F.col("_origin")[0] + F.try_divide(F.col("_mx"), F.col("_a"))).alias("lon"),
     )
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.session import new_output_folder
+
 # Number of shading classes of a map layer.
 MAP_CLASSES = 6
 
@@ -82,23 +84,18 @@ def top_k_rows(metrics: DataFrame, metric: str, k: int = 5, key: str = "PULocati
     return ranked.where(F.col("rank") <= k)
 
 
-# Most rows of a per-zone table that is materialised on the driver for reuse.
-MAX_ZONE_ROWS = 1_000_000
-
-
-def small_table(df: DataFrame, max_rows: int = MAX_ZONE_ROWS) -> DataFrame:
-    """Compute a small per-zone result once and keep it as a local table, so that several
-    outputs built from it do not recompute the trips behind it."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} rows in a per-zone table")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+def kept_table(df: DataFrame) -> DataFrame:
+    """Compute a per-zone result once and keep it in the shared folder, so that several outputs
+    built from it do not recompute the trips behind it."""
+    folder = new_output_folder(df.sparkSession, "zone_table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def fleet_ratios(per_zone: DataFrame, with_waiting: bool) -> DataFrame:
     """One row of ratios of sums over all zones: per mile, per trip, miles per trip."""
     aggs = [
-        F.sum("total_trips").alias("trips"),
+        F.coalesce(F.sum("total_trips"), F.lit(0)).alias("trips"),
         F.sum("total_amount").alias("_amount"),
         F.sum("tips").alias("_tips"),
         F.sum("trip_distance").alias("_miles"),

@@ -225,6 +225,16 @@ def publish(cleaning: Cleaning, out_dir: str) -> PublishedCleaning:
     paths = published_paths(out_dir)
     status = F.when(F.col("rule").isNull(), F.lit("cleaned")).otherwise(F.lit("rejected"))
     rows = cleaning.flagged.withColumn("status", status)
+    stored = T.StructType([f for f in rows.schema.fields if f.name != "status"])
+
+    landing = cleaning.landing
+    if cleaning.months is not None:
+        landing = landing.where(F.col("month").isin(list(cleaning.months)))
+    counts = landing.groupBy("month").agg(F.count(F.lit(1)).alias("before"))
+    before = spark.createDataFrame(counts.collect(), counts.schema)
+    processed = {row["month"] for row in before.collect()} | set(cleaning.months or [])
+    # An earlier run's rejected rows must not count towards this run's audit.
+    sinks.empty_months(spark, paths.rejected_path, stored, processed)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -232,10 +242,6 @@ def publish(cleaning: Cleaning, out_dir: str) -> PublishedCleaning:
         .parquet(paths.trips_path)
     )
 
-    landing = cleaning.landing
-    if cleaning.months is not None:
-        landing = landing.where(F.col("month").isin(list(cleaning.months)))
-    before = landing.groupBy("month").agg(F.count(F.lit(1)).alias("before"))
     rejected = sinks.read_months(spark, paths.rejected_path, schemas.REJECTED)
     if cleaning.months is not None:
         rejected = rejected.where(F.col("month").isin(list(cleaning.months)))
@@ -259,12 +265,8 @@ def publish(cleaning: Cleaning, out_dir: str) -> PublishedCleaning:
         )
     )
     audit_rows = audit.collect()
-    processed = sorted({row["month"] for row in audit_rows} | set(cleaning.months or []))
-    with_clean = [row["month"] for row in audit_rows if row["after"] > 0]
-    with_rejected = [row["month"] for row in audit_rows if row["before"] > row["after"]]
-    stored = T.StructType([f for f in rows.schema.fields if f.name != "status"])
-    sinks.empty_months(spark, paths.cleaned_path, stored, set(processed) - set(with_clean))
-    sinks.empty_months(spark, paths.rejected_path, stored, set(processed) - set(with_rejected))
+    with_clean = {row["month"] for row in audit_rows if row["after"] > 0}
+    sinks.empty_months(spark, paths.cleaned_path, stored, processed - with_clean)
     audit_df = spark.createDataFrame(audit_rows, audit.schema)
     audit_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
         paths.audit_path

@@ -124,7 +124,7 @@ def monthly_fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def _map_layers(spark: SparkSession, data_dir: str, feed: Feed, layers: dict[str, str]) -> DataFrame:
     """Every outlined zone with its metrics and a six-class shade per metric; GeoJSON per layer."""
     # One row per zone: computed once, then shared by the returned table and every layer.
-    metrics = zones.small_table(zone_metrics(spark, data_dir, feed))
+    metrics = zones.kept_table(zone_metrics(spark, data_dir, feed))
     first = geometry.distinct_zone_shapes(_shapes(spark, data_dir))
     bound = first.select("LocationID").join(
         metrics.withColumnRenamed("PULocationID", "LocationID"), "LocationID", "left"
@@ -134,7 +134,7 @@ def _map_layers(spark: SparkSession, data_dir: str, feed: Feed, layers: dict[str
         *layers.keys(),
         *[zones.equal_width_class(metric).alias(cls) for metric, cls in layers.items()],
     )
-    classed = zones.small_table(classed)
+    classed = zones.kept_table(classed)
     out_dir = new_output_folder(spark, f"{feed.name}_zone_map_layers")
     layer_rows = first.join(classed, "LocationID", "inner")
     for metric, cls in layers.items():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelens import feeds
 from ridelens.plans import analysis, cleaning
 from ridelens.session import shared_folder
-from ridelens.sources import tables
+from ridelens.sources import schemas, tables
 from ridelens.streaming import clean_stream, jobs
 
 
@@ -41,6 +41,25 @@ def test_processed_month_without_survivors_is_emptied(spark, small_dir):
     assert got.count() == run_sql(small_dir, cleaning.TAXI_CLEAN_SQL).shape[0]
 
 
+def test_month_without_rejected_rows_replaces_the_earlier_run(spark, small_dir):
+    feed = feeds.TAXI
+    landing = tables.read_landing(spark, tables.table_path(small_dir, feed.landing_table), feed)
+    zones = tables.read_table(spark, tables.table_path(small_dir, "taxi_zones"), schemas.ZONE_LOOKUP)
+    july = landing.where(F.col("month") == "2023-07")
+    valid = cleaning.Cleaning(feed, july, zones).cleaned.select("trip_id").limit(1)
+    # made-up landing file: six copies of one valid trip, so that no rule and no fence rejects any
+    copies = july.join(valid, "trip_id", "left_semi").withColumn("trip_id", F.explode(F.sequence(F.lit(1), F.lit(6))).cast("long"))
+    for earlier in (False, True):
+        table = _folder(spark, "valid-only")
+        if earlier:
+            cleaning.publish(cleaning.Cleaning(feed, july, zones), table)
+        paths = cleaning.publish(cleaning.Cleaning(feed, copies, zones), table)
+        assert cleaning.read_cleaned(spark, paths.cleaned_path, feed).count() == 6
+        assert spark.read.parquet(paths.rejected_path).count() == 0
+        audit = spark.read.parquet(paths.audit_path).first()
+        assert (audit["before"], audit["after"]) == (6, 6)
+
+
 def test_stream_resumes_without_doubling(spark, small_dir):
     feed = feeds.RIDESHARE
     out = _folder(spark, "stream")
