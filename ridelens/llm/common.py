@@ -34,6 +34,23 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def perhaps_among(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """``df`` (doc_id, ...) with ``_perhaps``: false only for rows whose id isn't in ``ids`` (doc_id).
+
+    The ids set bits in a map of 8 million, whose 131,072 words at most are broadcast. Rows that are
+    surely not among few ids thus need no shuffle; the others still have to be joined.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 23))
+    words = (
+        ids.select(F.shiftright(bit, 6).alias("_word"), bit.alias("_bit"))
+        .groupBy("_word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 as int))")).alias("_bits"))
+    )
+    found = df.withColumn("_bit", bit).withColumn("_word", F.shiftright("_bit", 6)).join(F.broadcast(words), "_word", "left")
+    perhaps = F.expr("coalesce(shiftrightunsigned(_bits, cast(_bit % 64 as int)) & 1, 0) = 1")
+    return found.withColumn("_perhaps", perhaps).drop("_word", "_bit", "_bits")
+
+
 def running_total(df: DataFrame, value: str, group: Sequence[str], order: Sequence[str], rows: int, into: str) -> DataFrame:
     """Add ``into``: the sum of ``value`` over the rows of the same group that come before this one.
 

@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import components, partitions, read_table, runs, written
+from ridelens.llm.common import components, partitions, perhaps_among, read_table, runs, written
 from ridelens.llm.near_vectors import lowest_reachable
 from ridelens.llm.shingles import mixed, shingle_sets
 from ridelens.llm.tokens import slices
 
 U = np.uint64
 SMALL = 64
-SETS = "doc_id long, n_shingles long, digest long, cells array<long>"
+SETS = "doc_id long, n_shingles long, digest long"
 
 
 def cells(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -109,27 +109,29 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
 
+    def digest_of(grams: np.ndarray) -> int:
+        return int(mixed(np.add.reduce(mixed(grams), keepdims=True) + U(len(grams)))[0].astype(np.int64))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(slices(b, "text") for b in batches):
+            found = [(len(grams), digest_of(grams)) for grams in shingle_sets(batch["text"], words)]
+            counts, digests = (pa.array(x, pa.int64()) for x in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, digests], names=["doc_id", "n_shingles", "digest"])
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in chain.from_iterable(slices(b, "text") for b in batches):
-            counts, digests, keys = [], [], []
-            for grams in shingle_sets(batch["text"], words):
-                digest = int(mixed(np.add.reduce(mixed(grams), keepdims=True) + U(len(grams)))[0].astype(np.int64))
-                new = len(grams) > 0 and digest not in seen
-                if new:
+            docs, keys = [], [np.zeros(0, U)]
+            for doc, grams in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
+                digest = digest_of(grams)
+                if len(grams) and digest not in seen:
                     seen.add(digest)
-                counts.append(len(grams))
-                digests.append(digest)
-                keys.append(cells(grams, percent).view(np.int64) if new else None)
-            lengths = np.cumsum([0, *(0 if k is None else len(k) for k in keys)]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.int64), *(k for k in keys if k is not None)])
-            lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(digests, pa.int64()), lists],
-                names=["doc_id", "n_shingles", "digest", "cells"],
-            )
-
-    described = written(docs.mapInArrow(describe, SETS), "shingle-cells")
+                    docs.append(doc)
+                    keys.append(cells(grams, percent))
+            doc = np.repeat(np.array(docs, np.int64), [len(k) for k in keys[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(np.concatenate(keys).view(np.int64))], names=["doc_id", "cell"])
+
+    described = written(docs.mapInArrow(describe, SETS), "shingle-digests")
     some = described.where("n_shingles > 0")
     firsts = some.groupBy("digest").agg(F.min("doc_id").alias("first"))
     named = written(described.select("doc_id", "n_shingles", "digest").join(firsts, "digest", "left").drop("digest"), "shingle-classes")
@@ -148,7 +150,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
             pairs = np.unique(np.stack([doc, head], axis=1)[doc != head], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    keyed = some.select("doc_id", F.explode("cells").alias("cell"))
+    keyed = docs.mapInArrow(key, "doc_id long, cell long")
     met = keyed.repartition(partitions(spark), "cell").sortWithinPartitions("cell").mapInArrow(gather, "a long, b long")
     met = written(met.distinct(), "shingle-meetings")
     first_of = named.where("first is not null").select(F.col("doc_id").alias("_id"), F.col("first").alias("_first")).distinct()
@@ -158,7 +160,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
 
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks"))
     placed = families.join(blocks, "component").withColumn("_block", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"))
-    texts = docs.join(placed, docs["doc_id"] == placed["node"]).select("doc_id", "text", "component", "_blocks", "_block")
+    placed = placed.withColumnRenamed("node", "doc_id")
+    texts = perhaps_among(docs, placed).where("_perhaps").drop("_perhaps").join(placed, "doc_id")
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(slices(b, "text") for b in batches):
