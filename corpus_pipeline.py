@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import read_table, written
+from ridelens.llm.common import perhaps_among, read_table, written
 from ridelens.llm.jaccard import similar_documents
 from ridelens.llm.mixing import mix, mixed_text
 from ridelens.llm.packing import SEQUENCE, pack
@@ -30,8 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group whose five-word n-grams are four fifths alike."""
     groups = similar_documents(docs, words=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    copies = F.count("*").over(Window.partitionBy("doc_id"))
+    grouped = groups.withColumn("_rows", copies).where("doc_id <> component_id or _rows > 1")
+    others = written(grouped.select("doc_id", "component_id").distinct(), "near-duplicates")
+    marked = perhaps_among(docs, others)
+    checked = marked.where("_perhaps").join(others, "doc_id", "left").where("component_id is null or component_id = doc_id")
+    single = checked.dropDuplicates(["doc_id"]).select(*docs.columns)
+    return marked.where("not _perhaps").select(*docs.columns).union(single)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
