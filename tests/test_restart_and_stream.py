@@ -48,7 +48,8 @@ def test_month_without_rejected_rows_replaces_the_earlier_run(spark, small_dir):
     july = landing.where(F.col("month") == "2023-07")
     valid = cleaning.Cleaning(feed, july, zones).cleaned.select("trip_id").limit(1)
     # made-up landing file: six copies of one valid trip, so that no rule and no fence rejects any
-    copies = july.join(valid, "trip_id", "left_semi").withColumn("trip_id", F.explode(F.sequence(F.lit(1), F.lit(6))).cast("long"))
+    numbers = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(6).cast("long")))
+    copies = july.join(valid, "trip_id", "left_semi").dropDuplicates(["trip_id"]).withColumn("trip_id", numbers)
     for earlier in (False, True):
         table = _folder(spark, "valid-only")
         if earlier:
