@@ -17,33 +17,48 @@ from ridelens.llm.shingles import mixed, shingle_sets
 from ridelens.llm.tokens import slices
 
 U = np.uint64
-SMALL = 64
+#: Sets with fewer possible differences are found by their first n-grams.
+FEW = 6
+#: Differences per fragment between sets that only just are alike.
+TOUCHED = 2.2
+#: Equal fragments to expect between such sets; all are missed once in e ** EQUAL times.
+EQUAL = 16
 SETS = "doc_id long, n_shingles long, digest long"
 
 
 def cells(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets have one in common if they are at least ``percent`` alike.
 
-    Sizes fall into classes so narrow that alike sets lie in the same or neighbouring ones. The
-    order of all n-grams, by hash, is cut into more fragments than two alike sets of a class can
-    have differences, so one fragment at least is equal, and its content is the key. Small sets
-    instead use their first n-grams in that order, so many that alike sets share one.
+    Sizes fall into classes that double; a set also joins the next class if an alike set may be
+    there. The n-grams, ordered by hash, are cut into fragments so wide that about one in nine is
+    equal in two sets which only just are alike, and a fragment's content is its key. Every set has
+    as many keys as make ``EQUAL`` equal ones likely, from several orders if it is small. Thus two
+    texts that only share a passage have no key in common, since none of their fragments lies
+    within it. Sets with few possible differences instead use their first n-grams in hash order,
+    so many that alike sets share one.
     """
-    size, ratio = len(grams), 100 / percent
-    own = int(math.log(size) / math.log(ratio) + 1e-9)
+    size = len(grams)
+    own = size.bit_length() - 1
     keys = []
     for kind in (own, own + 1):
-        largest = math.ceil(ratio ** (kind + 1))
+        if kind > own and 100 * size < percent << kind:
+            continue
         salt = mixed(np.array([kind], U))
-        if largest <= SMALL:
-            found = grams[: size - (size * percent + 99) // 100 + 1]
-        else:
-            fragments = 2 * largest * (100 - percent) // (100 + percent) + 1
-            part = ((grams >> U(32)) * U(fragments)) >> U(32)
-            first = np.flatnonzero(np.diff(part, prepend=U(2**40)))
-            found = np.add.reduceat(mixed(grams), first) + part[first]
-        keys.append(mixed(found + salt))
-    return np.concatenate(keys)
+        differences = (4 << kind) * (100 - percent) / (100 + percent)
+        if differences < FEW:
+            keys.append(mixed(grams[: size - (size * percent + 99) // 100 + 1] + salt))
+            continue
+        fragments = round(differences / TOUCHED)
+        needed = math.ceil(EQUAL * math.exp(differences / fragments))
+        orders = np.arange(-(-needed // fragments), dtype=U)
+        hashes = np.sort(mixed(grams ^ mixed(orders + salt)[:, None]), axis=1)
+        part = (((hashes >> U(32)) * U(fragments)) >> U(32)) + orders[:, None] * U(fragments)
+        hashes, part = hashes[part < needed], part[part < needed].astype(np.int64)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        wide = np.diff(np.append(first, len(part))) >= (1 << kind) / fragments / 2
+        if len(first):
+            keys.append(mixed(np.add.reduceat(hashes, first) + part[first].view(U) + salt)[wide])
+    return np.concatenate([np.zeros(0, U), *keys])
 
 
 def overlaps(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, width: int = 2048) -> np.ndarray:
@@ -99,8 +114,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
 
     Equal sets are first reduced to one document. Documents that share a key (see ``cells``) form
     families; within a family all pairs are counted exactly, in blocks of about ``block_rows``.
-    A link is lost only if every equal fragment of two sets is empty, which chance makes
-    practically impossible.
+    A link is lost only if two alike sets have no key in common: less than once in a million pairs
+    that only just are alike, and ever less often the more alike they are.
 
     Returns one row per row of ``docs``: doc_id, n_shingles and component_id, the smallest doc_id
     reachable by links. Null texts and texts without words link with nothing; rows with equal ids
