@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 #: Words whose ids follow from the vocabulary alone: Latin letters and at most one mark behind them.
 PLAIN = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]?)")
-SLICE_BYTES = 6_000_000
-REMEMBERED = 400_000
+SLICE_BYTES = 3_000_000
+REMEMBERED = 250_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
