@@ -29,6 +29,20 @@ def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_weather(spark, tables.table_path(data_dir, "daily_weather"))
 
 
+def _kept(rows: DataFrame, job: str, columns: list[str] | None = None) -> DataFrame:
+    """The needed columns of ``rows``, written once, for jobs that pass over them several times.
+
+    The landing rows are then cleaned once, and later passes read a narrow table.
+    """
+    out = new_output_folder(rows.sparkSession, job)
+    rows.select(*(columns or rows.columns)).write.parquet(out)
+    return rows.sparkSession.read.parquet(out)
+
+
+def _kept_measures(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return _kept(cleaned_trips(spark, data_dir, feed), f"{feed.name}_measures", ["month", *feed.measures])
+
+
 # ---- time series -----------------------------------------------------------
 
 
@@ -113,22 +127,22 @@ def rideshare_cleaned_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin equal-width histograms of every taxi measure over all cleaned trips."""
-    return stats.histograms(cleaned_trips(spark, data_dir, feeds.TAXI), feeds.TAXI.measures, HISTOGRAM_BINS)
+    return stats.histograms(_kept_measures(spark, data_dir, feeds.TAXI), feeds.TAXI.measures, HISTOGRAM_BINS)
 
 
 def rideshare_measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin equal-width histograms of every rideshare measure over all cleaned trips."""
-    return stats.histograms(cleaned_trips(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE.measures, HISTOGRAM_BINS)
+    return stats.histograms(_kept_measures(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE.measures, HISTOGRAM_BINS)
 
 
 def taxi_box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of every taxi measure over all cleaned trips."""
-    return stats.box_summaries(cleaned_trips(spark, data_dir, feeds.TAXI), feeds.TAXI.measures)
+    return stats.box_summaries(_kept_measures(spark, data_dir, feeds.TAXI), feeds.TAXI.measures)
 
 
 def rideshare_box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of every rideshare measure over all cleaned trips."""
-    return stats.box_summaries(cleaned_trips(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE.measures)
+    return stats.box_summaries(_kept_measures(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE.measures)
 
 
 # ---- correlations --------------------------------------------------------------
@@ -137,13 +151,13 @@ def rideshare_box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_monthly_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, correlations of the 13 taxi measures in long form."""
     m = feeds.TAXI.measures
-    return stats.correlations(cleaned_trips(spark, data_dir, feeds.TAXI), ["month"], m, complete=m)
+    return stats.correlations(_kept_measures(spark, data_dir, feeds.TAXI), ["month"], m, complete=m)
 
 
 def rideshare_monthly_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, correlations of the 13 rideshare measures in long form."""
     m = feeds.RIDESHARE.measures
-    return stats.correlations(cleaned_trips(spark, data_dir, feeds.RIDESHARE), ["month"], m, complete=m)
+    return stats.correlations(_kept_measures(spark, data_dir, feeds.RIDESHARE), ["month"], m, complete=m)
 
 
 def trips_with_weather(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -153,16 +167,18 @@ def trips_with_weather(spark: SparkSession, data_dir: str, feed: Feed) -> DataFr
 
 def taxi_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of the taxi measures and daily weather, all months pooled."""
-    rows = trips_with_weather(spark, data_dir, feeds.TAXI)
     m = feeds.TAXI.measures
-    return stats.correlations(rows, [], list(m) + list(WEATHER_COLUMNS), complete=m)
+    columns = [*m, *WEATHER_COLUMNS]
+    rows = _kept(trips_with_weather(spark, data_dir, feeds.TAXI), "taxi_weather_measures", columns)
+    return stats.correlations(rows, [], columns, complete=m)
 
 
 def rideshare_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of the rideshare measures and daily weather, all months pooled."""
-    rows = trips_with_weather(spark, data_dir, feeds.RIDESHARE)
     m = feeds.RIDESHARE.measures
-    return stats.correlations(rows, [], list(m) + list(WEATHER_COLUMNS), complete=m)
+    columns = [*m, *WEATHER_COLUMNS]
+    rows = _kept(trips_with_weather(spark, data_dir, feeds.RIDESHARE), "rideshare_weather_measures", columns)
+    return stats.correlations(rows, [], columns, complete=m)
 
 
 # ---- enrichment and curated layers ----------------------------------------------
@@ -215,14 +231,14 @@ def rideshare_curate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 10,000 cleaned taxi trips (or all, if fewer), drawn repeatably without replacement."""
-    return sampling.fixed_size_sample(cleaned_trips(spark, data_dir, feeds.TAXI), FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
+    trips = _kept(cleaned_trips(spark, data_dir, feeds.TAXI), "taxi_sample_input")
+    return sampling.fixed_size_sample(trips, FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
 
 
 def rideshare_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 10,000 cleaned rideshare trips (or all, if fewer), drawn repeatably without replacement."""
-    return sampling.fixed_size_sample(
-        cleaned_trips(spark, data_dir, feeds.RIDESHARE), FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED
-    )
+    trips = _kept(cleaned_trips(spark, data_dir, feeds.RIDESHARE), "rideshare_sample_input")
+    return sampling.fixed_size_sample(trips, FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
 
 
 # ---------------------------------------------------------------------------
