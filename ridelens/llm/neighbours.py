@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import read_table
+from ridelens.llm.common import read_table, written
 from ridelens.llm.vectors import matrix, sampled, usable
 
 FOUND = "query_id long, vec_id long, score double"
@@ -63,6 +63,8 @@ class SubstringIndex:
         Such a row differs little in one byte at least: by radius // bytes bits in one of the first
         radius % bytes + 1 bytes, or by one bit less in another. Only those values are looked up.
         """
+        if radius >= 8 * len(code):
+            return np.arange(len(self.codes))
         share, more = divmod(radius, len(code))
         hit = np.zeros(len(self.codes), dtype=bool)
         for k, value in enumerate(code):
@@ -80,7 +82,8 @@ def nearest(
 
     Codes are learned on at most ``sample`` vectors; every vector is indexed. Vectors and queries
     meet in blocks of about ``block_rows`` and ``block_queries``: a block's index retrieves every
-    code within the learned radius, and the original vectors rank what it finds.
+    code within the learned radius, and the original vectors rank what it finds. Queries that find
+    fewer than ``k`` there, such as outliers, are compared with every vector.
 
     Returns query_id, rank from 1, vec_id and score, ties going to the smaller vec_id. A query is
     not its own neighbour, nor are rows that repeat its id. Vectors that are null, zero or hold a
@@ -92,20 +95,20 @@ def nearest(
     if not len(learned):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     codes = BinaryCodes(learned, k)
-    blocks, turns = -(-vectors.count() // block_rows), max(1, -(-queries.count() // block_queries))
+    blocks = -(-vectors.count() // block_rows)
 
     def dealt(rows: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
         return rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
-    def search(held: pa.Table, asked: pa.Table) -> pa.Table:
+    def search(held: pa.Table, asked: pa.Table, radius: int) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(held) and len(asked):
             rows, ids = matrix(held["embedding"]), held["vec_id"].to_numpy()
             index = SubstringIndex(codes.encode(rows))
             points = matrix(asked["embedding"])
             for query, point, code in zip(asked["vec_id"].to_numpy(), points, codes.encode(points), strict=True):
-                near = index.within(code, codes.radius)
+                near = index.within(code, radius)
                 near = near[ids[near] != query]
                 score = np.sqrt(((rows[near] - point) ** 2).sum(axis=1))
                 best = np.lexsort((ids[near], score))[:k]
@@ -115,11 +118,20 @@ def nearest(
         types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.table({name: pa.array(np.concatenate(x) if x else [], types[name]) for name, x in found.items()})
 
-    held = dealt(vectors, "_block", blocks, "_turn", turns).groupBy("_block", "_turn")
-    asked = dealt(queries, "_turn", turns, "_block", blocks).groupBy("_block", "_turn")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = held.cogroup(asked).applyInArrow(search, FOUND).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def ranked(queries: DataFrame, radius: int) -> DataFrame:
+        turns = max(1, -(-queries.count() // block_queries))
+        held = dealt(vectors, "_block", blocks, "_turn", turns).groupBy("_block", "_turn")
+        asked = dealt(queries, "_turn", turns, "_block", blocks).groupBy("_block", "_turn")
+        found = held.cogroup(asked).applyInArrow(lambda rows, points: search(rows, points, radius), FOUND)
+        order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    near = written(ranked(queries, codes.radius), "neighbours")
+    complete = near.where(F.col("rank") == k).select("query_id")
+    short = written(queries.join(complete, F.col("vec_id") == F.col("query_id"), "left_anti"), "neighbours")
+    if short.isEmpty():
+        return near
+    return near.join(complete, "query_id", "left_semi").union(ranked(short, 8 * codes.encode(learned[:1]).shape[1]))
 
 
 def hundredth_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,22 @@ def test_neighbours_match_brute_force(points):
     assert neighbours.nearest(rows.limit(0), rows).count() == 0
 
 
+def test_outliers_find_as_many_neighbours_as_others(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.vstack([np.repeat(rng.standard_normal((8, 16)), 50, axis=0), 9 * rng.standard_normal((1, 16))])
+    vectors += 1e-6 * rng.standard_normal(vectors.shape)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, rows.where("vec_id >= 399"), k=5, sample=100, block_rows=64).orderBy("query_id", "rank").collect()
+    for query in (399, 400):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        near = [row.vec_id for row in found if row.query_id == query]
+        assert len(near) == 5
+        assert query == 399 or near == np.argsort(distance)[:5].tolist()
+    few = neighbours.nearest(rows.where("vec_id < 3"), rows.where("vec_id = 400"), k=5).collect()
+    assert sorted(row.vec_id for row in few) == [0, 1, 2]
+
+
 def grams(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[k : k + n]) for k in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()}
