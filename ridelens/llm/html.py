@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from ridelens.llm.common import read_table
 
 #: Elements whose content is never read as text of the page.
-SKIPPED = frozenset("head title script style noscript template iframe object svg canvas nav footer aside form button select textarea dialog menu".split())
+SKIPPED = frozenset("head title script style noscript template iframe object svg canvas nav footer aside button select textarea dialog menu".split())
+#: What a head can hold; any other element ends it.
+METADATA = frozenset("base basefont bgsound link meta noframes noscript script style template title head".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary".split())
-CONTAINERS = frozenset("html body main article section header div blockquote td th tr table tbody thead tfoot ul ol dl figure details address hr".split())
+CONTAINERS = frozenset("html body main article section header div blockquote td th tr table tbody thead tfoot ul ol dl figure details address hr form".split())
 BLOCKS = PARAGRAPHS | CONTAINERS
 #: What an opening tag closes if it is still open: itself and its kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -32,10 +35,10 @@ ROLES = frozenset("navigation banner contentinfo complementary search dialog ale
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "article", "score", "chars", "linked", "children")
+    __slots__ = ("tag", "parent", "skipped", "marked", "kind", "article", "score", "chars", "linked", "children")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, marked: bool = False, kind: str = ""):
+        self.tag, self.parent, self.skipped, self.marked, self.kind = tag, parent, skipped, marked, kind
         self.article = tag in ("article", "main") or (parent is not None and parent.article)
         self.score, self.chars, self.linked = 0.0, 0, 0
         self.children: list[Element] = []
@@ -53,14 +56,19 @@ class Element:
         return nodes
 
 
-def unwanted(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
-    if not attrs:
-        return tag in SKIPPED or (tag == "header" and not inside_article)
-    named = {k: (v or "").lower() for k, v in attrs}
+def hidden(tag: str, named: dict[str, str], inside_article: bool) -> bool:
+    """Whether nothing in an element is text of the page, whatever it holds."""
+    if tag in SKIPPED or (tag == "header" and not inside_article):
+        return True
+    return "hidden" in named or named.get("aria-hidden") == "true" or bool(re.search(r"display\s*:\s*none", named.get("style", "")))
+
+
+def unwanted(tag: str, named: dict[str, str], inside_article: bool) -> bool:
+    """Whether an element seems not to belong to the article; one around the article can seem so too."""
+    if tag == "form" or named.get("role") in ROLES:
+        return True
     words = set(re.findall(r"[a-z]+", f"{named.get('class', '')} {named.get('id', '')}"))
-    hidden = "hidden" in named or named.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", named.get("style", ""))
-    header = not inside_article and (tag == "header" or "header" in words)
-    return tag in SKIPPED or header or bool(hidden) or (tag not in ("html", "body", "article", "main") and bool(words & UNWANTED)) or named.get("role") in ROLES
+    return ("header" in words and not inside_article) or (tag not in ("html", "body", "article", "main") and bool(words & UNWANTED))
 
 
 class Page(HTMLParser):
@@ -68,12 +76,14 @@ class Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", None, False)
+        self.root = self.at = Element("html", None)
         self.links = self.linked = 0
         self.text: list[str] = []
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.at.tag == "head" and tag not in METADATA):
+            self.leave({"head"}, set())
         if tag in BLOCKS:
             self.end_block()
             self.leave({"p"} if tag != "p" else {"p", "h1", "h2", "h3", "h4", "h5", "h6"}, ENCLOSING)
@@ -82,7 +92,11 @@ class Page(HTMLParser):
         if tag == "br":
             self.text.append(" ")
         if tag not in VOID:
-            self.at = Element(tag, self.at, self.at.skipped or unwanted(tag, attrs, self.at.article))
+            named = {k: (v or "").lower() for k, v in attrs}
+            skipped = self.at.skipped or hidden(tag, named, self.at.article)
+            marked = not skipped and unwanted(tag, named, self.at.article)
+            # Only blocks can be wrappers of an article.
+            self.at = Element(tag, self.at, skipped or (marked and tag not in BLOCKS), marked, named.get("class", ""))
             self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -91,6 +105,8 @@ class Page(HTMLParser):
         self.leave({tag}, set() if tag in BLOCKS or tag in SKIPPED else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self.leave({"head"}, set())
         if not self.at.skipped:
             self.text.append(data)
             if self.links:
@@ -116,34 +132,78 @@ class Page(HTMLParser):
         if not text:
             return
         owner = next((x for x in self.at.upwards() if x.tag in BLOCKS), self.root)
-        self.blocks.append((owner, text))
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        self.blocks.append((owner, text, linked))
+
+
+def points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def wanted(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside of marked elements.
+
+    Marks don't count on what encloses the article or main element or, on pages without one, most of
+    the text by points. Of several articles, those inside the fewest marked elements decide.
+    """
+    marks = [[x for x in owner.upwards() if x.marked] for owner, *_ in blocks]
+    if not any(marks):
+        return blocks
+    around, held, total = [], Counter(), 0.0
+    for (owner, text, _), marked in zip(blocks, marks, strict=True):
+        articles = [x for x in owner.upwards() if x.tag in ("article", "main")]
+        if articles:
+            around.append([x for x in articles[-1].upwards() if x.marked])
+        total += points(text)
+        for node in marked:
+            held[node] += points(text)
+    if around:
+        fewest = min(map(len, around))
+        wrappers = {x for nodes in around if len(nodes) == fewest for x in nodes}
+    else:
+        wrappers = {x for x, score in held.items() if score > total / 2}
+    return [block for block, marked in zip(blocks, marks, strict=True) if wrappers.issuperset(marked)]
+
+
+def score(blocks: list[tuple[Element, str, int]]) -> None:
+    """Give each block's points, length and linked length to the elements around it."""
+    for owner, text, linked in blocks:
         start = owner.parent if owner.tag in PARAGRAPHS and owner.parent else owner
         owner.chars, owner.linked = owner.chars + len(text), owner.linked + linked
         for distance, node in enumerate(x for x in start.upwards() if x.tag in BLOCKS):
-            node.score += points / (distance + 1)
+            node.score += points(text) / (distance + 1)
             if node is not owner:
                 node.chars, node.linked = node.chars + len(text), node.linked + linked
 
 
+def same_text(node: Element, best: Element) -> bool:
+    """Whether a sibling of the best element is another section of its text, however short."""
+    alike = node.tag == best.tag and (node.tag == "section" or node.kind == best.kind)
+    return alike and node.chars > 0 and node.linked <= node.chars / 4
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     page = Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    scored = {node for owner, _ in page.blocks for node in owner.upwards() if node.score > 0}
+    blocks = wanted(page.blocks)
+    score(blocks)
+    scored = {node for owner, *_ in blocks for node in owner.upwards() if node.score > 0}
     if not scored:
         return ""
-    order = {node: k for k, (owner, _) in enumerate(reversed(page.blocks)) for node in owner.upwards()}
+    order = {node: k for k, (owner, *_) in enumerate(reversed(blocks)) for node in owner.upwards()}
     best = max(scored, key=lambda node: (node.merit(), order[node]))
-    best = next((x for x in best.upwards() if x.tag in ("article", "main")), best)
+    article = next((x for x in best.upwards() if x.tag in ("article", "main")), None)
+    best = article or best
+    while not article and best.parent and best.parent.chars == best.chars:
+        best = best.parent
     kept = {best}
     for node in best.parent.children if best.parent else ():
-        plain = node.tag in PARAGRAPHS and node.chars and node.linked <= node.chars / 4 and best.tag not in ("article", "main")
-        if plain or node.merit() >= 0.2 * best.merit() > 0:
+        plain = node.tag in PARAGRAPHS and node.chars and node.linked <= node.chars / 4
+        if (not article and (plain or same_text(node, best))) or node.merit() >= 0.2 * best.merit() > 0:
             kept.add(node)
-    return "\n".join(text for owner, text in page.blocks if any(node in kept for node in owner.upwards()))
+    return "\n".join(text for owner, text, _ in blocks if any(node in kept for node in owner.upwards()))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -151,8 +211,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Paragraphs give points for length and commas to the elements around them, nearer ones getting
     more, and an element loses its share of linked text. The best element, or the article around
-    it, is kept with siblings that score well. Menus, headers, footers, sidebars, notices,
-    adverts, forms, comments and scripts give no text. White space in a block becomes one space and
+    it, is kept with siblings that score well or are sections of the same text. Menus, headers,
+    footers, sidebars, notices, adverts, forms, comments and scripts give no text, but a form or an
+    element named after them that encloses the article does. White space in a block becomes one space and
     blocks are joined by a line feed.
 
     A null, empty or textless html gives an empty text; broken markup is read as far as it goes.

@@ -258,3 +258,24 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     rows = spark.createDataFrame([(1, page, "old"), (2, None, None), (3, "", ""), (4, "plain &lt;", "")], "page_id long, html string, text string")
     found = {row.page_id: row.text for row in html.extract_text(rows).collect()}
     assert found == {1: "Title\nFirst, one & two.\nSecond link text.\na\nb", 2: "", 3: "", 4: "plain <"}
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='has-sidebar'><article><p>One, two.</p><p>Three.</p></article><div class=sidebar><p>Side</p></div></div>",
+        "<body><div class='site no-comments'><div><p>One, two.</p><p>Three.</p></div></div><div class=ad><p>Buy</p></div>",
+        "<body><form action=x><nav>Menu</nav><main><p>One, two.</p><p>Three.</p></main><form><p>Search</p></form></form>",
+        "<head><title>t</title><meta charset=utf-8><body><p>One, two.</p><p>Three.</p>",
+        "<head><title>t</title><p>One, two.</p><p>Three.</p>",
+        f"<body><div><section><p>One, two.</p></section><section><p>Three.</p></section></div><div class=comments><p>{'No' * 9}</p></div>",
+    ],
+)
+def test_main_text_is_found_inside_wrappers_named_after_other_parts(page):
+    assert html.main_text(page) == "One, two.\nThree."
+
+
+def test_short_sections_stay_beside_long_ones():
+    long = "Many words, and more, and more, of one long section. " * 20
+    page = f"<body><nav>Menu</nav><div><section><div><p>{long}</p><p>{long}</p></div></section><section><p>Short end.</p></section></div>"
+    assert html.main_text(page).split("\n") == [long.strip(), long.strip(), "Short end."]
