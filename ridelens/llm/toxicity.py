@@ -60,18 +60,18 @@ class CompressionDistance:
     texts: found there in twenty times as many contexts as elsewhere, and in more than chance explains.
     A window of a text counts when it is shorter by ``least`` bytes under the toxic dictionary.
     ``least`` and the weights that turn a text's count into a probability are fitted to the texts
-    given.
+    given. ``share`` is the toxic share of the texts they were drawn from, if it differs from theirs.
     """
 
-    def __init__(self, toxic: list[str], ordinary: list[str], window: int = 8, size: int = 4000):
+    def __init__(self, toxic: list[str], ordinary: list[str], window: int = 8, size: int = 4000, share: float | None = None):
         self.window = window
         marked, common = stem_contexts(toxic), stem_contexts(ordinary)
-        share = len(toxic) / max(1, len(toxic) + len(ordinary))
+        given = len(toxic) / max(1, len(toxic) + len(ordinary))
         telling = []
         for stem, times in marked.items():
-            expected = (times + common[stem]) * share
+            expected = (times + common[stem]) * given
             frequent = times * len(ordinary) >= 20 * (common[stem] + 0.5) * len(toxic)
-            if len(stem) > 3 and frequent and times - expected >= 6 * np.sqrt(expected * (1 - share)):
+            if len(stem) > 3 and frequent and times - expected >= 6 * np.sqrt(expected * (1 - given)):
                 telling.append(stem)
         words, length = [], 0
         for stem, _ in sorted(common.items(), key=lambda x: (-x[1], x[0])):
@@ -82,7 +82,7 @@ class CompressionDistance:
         self.ordinary = f" {' '.join(reversed(words))} "
         self.toxic = f"{self.ordinary}{' '.join(sorted(telling))} " if telling else self.ordinary
         self.own = np.unique(np.concatenate([codes(f" {stem}") for stem in telling] or [np.zeros(0, np.uint64)]))
-        self.calibrate(toxic, ordinary)
+        self.calibrate(toxic, ordinary, given if share is None else share)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "compressors"}
@@ -115,20 +115,22 @@ class CompressionDistance:
     def features(count: np.ndarray, words: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(count)), count > 0, np.log1p(200 * count / np.maximum(words, 20))])
 
-    def calibrate(self, toxic: list[str], ordinary: list[str]) -> None:
+    def calibrate(self, toxic: list[str], ordinary: list[str], share: float) -> None:
         texts = [*toxic, *ordinary]
         label = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
+        # Each text stands for as many as its label has in truth; the weights add up to the texts given.
+        times = len(texts) * np.where(label == 1, share / max(1, len(toxic)), (1 - share) / max(1, len(ordinary)))
         saved = [self.gains(text) for text in texts]
         words = np.array([len(text.split()) for text in texts])
-        right = {k: sum(((g >= k).any() == y) for g, y in zip(saved, label, strict=True)) for k in range(4, 33)}
-        best = [k for k, n in right.items() if n == max(right.values())]
+        right = {k: times @ np.array([(g >= k).any() == y for g, y in zip(saved, label, strict=True)], float) for k in range(4, 33)}
+        best = [k for k, n in right.items() if np.isclose(n, max(right.values()), rtol=1e-12)]
         self.least = best[len(best) // 2]
         x = self.features(np.array([(g >= self.least).sum() for g in saved]), words)
         self.weights = np.zeros(x.shape[1])
         for _ in range(30 if len(texts) else 0):
             p = 1 / (1 + np.exp(-x @ self.weights))
-            slope = x.T @ (p - label) + 0.01 * self.weights
-            self.weights -= np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.01 * np.eye(len(slope)), slope)
+            slope = x.T @ (times * (p - label)) + 0.01 * self.weights
+            self.weights -= np.linalg.solve((x.T * (times * p * (1 - p))) @ x + 0.01 * np.eye(len(slope)), slope)
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -142,6 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Compre
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (1 or 0; other rows are left out).
     Labels are drawn repeatably by a hash of their id, and only the drawn texts reach the driver.
+    Probabilities follow the toxic share of all labelled documents, not that of the drawn ones.
     Without toxic texts nothing is toxic.
     """
     known = docs.where("text is not null").select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id")
@@ -150,7 +153,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Compre
     texts = {1: [], 0: []}
     for row in rows.select("toxic", "text").toLocalIterator():
         texts[row.toxic].append(row.text)
-    return CompressionDistance(texts[1], texts[0])
+    counts = {row.toxic: row["count"] for row in known.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    return CompressionDistance(texts[1], texts[0], share=counts.get(1, 0) / max(1, sum(counts.values())))
 
 
 def score_toxicity(docs: DataFrame, model: CompressionDistance) -> DataFrame:

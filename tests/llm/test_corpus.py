@@ -248,6 +248,13 @@ def test_toxicity_learns_marked_words(spark, odd, none):
     assert toxicity.score_toxicity(none, toxicity.fit_toxicity(none, labels)).count() == 0
 
 
+def test_toxicity_follows_the_share_of_all_labels(spark):
+    docs = spark.createDataFrame([(k, "tare milo sendor", "", "") for k in range(600)], DOCS)
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(600)], "doc_id long, toxic int")
+    for most in (60, 600):
+        assert toxicity.fit_toxicity(docs, labels, most).score(["tare milo sendor"])[0] == pytest.approx(0.1, abs=0.01)
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = (
         "<html><head><title>t</title></head><body><header><h1>Site</h1></header><nav><a href=x>Menu</a></nav>"
