@@ -9,12 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.feeds import Feed
-from ridelens.sources import schemas
+from ridelens.sources import reconcile, schemas
 
 # The month of a landing file: the last path segment that ends in a four-digit year and two-digit
 # month plus file extensions, e.g. …/2023-06.parquet, …/yellow_2023-06.parquet/part-0.parquet.
@@ -56,10 +55,20 @@ def read_landing(spark: SparkSession, path: str, feed: Feed, file_format: str |
     One scan covers all monthly files. When neither the files nor ``month=``
     folders carry a ``month`` column, every file below ``path`` is read and
     the month is taken from its path (``…/2023-06.parquet``, a file or a
-    folder of part files).
+    folder of part files). Monthly Parquet files may store a column in
+    different types or spell its name in different case; one scan then covers
+    the files of each set of types.
     """
     fmt = _format_of(path, file_format)
-    if fmt != "parquet" or "month" in _discoverable_columns(spark, path, fmt):
+    if fmt != "parquet":
+        df = read_table(spark, path, feed.landing_schema, fmt)
+        return df.select(*[f.name for f in feed.landing_schema.fields])
+    found = reconcile.merged_schema(spark, [path])
+    if found is not None and "month" not in found.fieldNames():
+        found = reconcile.merged_schema(spark, [path], any_depth=True)
+    if found is None or not _stored_as(found, feed.landing_schema):
+        return reconcile.read_reconciled(spark, path, feed.landing_schema, MONTH_IN_FILE_PATH)
+    if "month" in found.fieldNames():
         df = read_table(spark, path, feed.landing_schema, fmt)
     else:
         # Month folders or files named YYYY-MM: read every file below the path.
@@ -68,12 +77,13 @@ def read_landing(spark: SparkSession, path: str, feed: Feed, file_format: str |
     return df.select(*[f.name for f in feed.landing_schema.fields])
 
 
-def _discoverable_columns(spark: SparkSession, path: str, fmt: str) -> list[str]:
-    """Columns Spark finds at ``path`` (file footers and ``k=v`` folders); none if it cannot."""
-    try:
-        return spark.read.format(fmt).load(path).columns
-    except AnalysisException:
-        return []
+def _stored_as(found: T.StructType, declared: T.StructType) -> bool:
+    """Whether every declared column that the files have is stored in its declared type.
+
+    A ``month=2023-06`` folder name may be taken for a date, which the declared schema sets right.
+    """
+    types = {f.name.lower(): f.dataType for f in found.fields if f.name != "month"}
+    return all(types.get(f.name.lower(), f.dataType) == f.dataType for f in declared.fields)
 
 
 def read_zone_lookup(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:

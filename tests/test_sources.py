@@ -106,3 +106,38 @@ def test_chosen_months_are_filtered_in_the_scan(spark, small_dir):
     plan = _plan(run.tagged)
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters:")]
     assert any("EqualTo(month,2023-07)" in line or "In(month, [2023-07]" in line for line in pushed), pushed
+
+
+def test_months_that_store_a_column_in_different_types_read_as_one_table(spark, odd_dir):
+    landing = tables.read_landing(spark, f"{odd_dir}/taxi_trips.parquet", feeds.TAXI)
+    folder = _folder(spark, "mixed")
+    changes = {
+        "2023-06": {},
+        "2023-07": {"VendorID": "bigint", "passenger_count": "double", "fare_amount": "string"},
+        "2023-08": {"VendorID": "double", "RatecodeID": "float", "month": None, "store_and_fwd_flag": None},
+        "2023-09": {"VendorID": "bigint", "passenger_count": "double", "fare_amount": "string"},
+    }
+    for month, types in changes.items():
+        part = landing.where(F.col("month") == month)
+        for name, kind in types.items():
+            part = part.drop(name) if kind is None else part.withColumn(name, F.col(name).cast(kind))
+        if month == "2023-07":
+            # as exports of nullable whole numbers have it: NaN stands for a missing value
+            part = part.withColumn("passenger_count", F.coalesce("passenger_count", F.lit(float("nan"))))
+            part = part.withColumnRenamed("Airport_fee", "airport_fee").drop("month")
+        part.write.parquet(f"{folder}/{month}.parquet")
+    back = tables.read_landing(spark, folder, feeds.TAXI)
+    assert back.schema == landing.schema
+    august = F.col("month") == "2023-08"
+    want = landing.where(F.col("month").isin(list(changes))).withColumn(
+        "store_and_fwd_flag", F.when(~august, F.col("store_and_fwd_flag"))
+    )
+    assert want.count() > 0
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_fractions_are_no_whole_numbers(spark):
+    path = _folder(spark, "fractions") + "/2023-06.parquet"
+    spark.createDataFrame([(1.0,), (1.5,), (None,), (float("nan"),), (1e30,)], "VendorID double").write.parquet(path)
+    back = [r["VendorID"] for r in tables.read_landing(spark, path, feeds.TAXI).collect()]
+    assert sorted(back, key=str) == [1, None, None, None, None]
