@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelens import feeds
 from ridelens.feeds import Feed
-from ridelens.plans.analysis import daily_means
 from ridelens.session import new_output_folder
 from ridelens.sources import tables
 from ridelens.streaming import clean_stream
@@ -18,17 +16,10 @@ def landing_source(data_dir: str, feed: Feed) -> str:
     return f"{data_dir.rstrip('/')}/{{{feed.landing_table}.parquet}}"
 
 
-def _run(spark: SparkSession, data_dir: str, feed: Feed, derived=None) -> str:
+def _run(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     out = new_output_folder(spark, f"{feed.name}_clean_stream")
-    query = clean_stream.start_cleaning_stream(
-        spark,
-        landing_source(data_dir, feed),
-        tables.table_path(data_dir, "taxi_zones"),
-        feed,
-        out,
-        derived=derived,
-    )
-    query.awaitTermination()
+    zones = tables.table_path(data_dir, "taxi_zones")
+    clean_stream.start_cleaning_stream(spark, landing_source(data_dir, feed), zones, feed, out).awaitTermination()
     return out
 
 
@@ -44,17 +35,7 @@ def rideshare_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_stream.published_cleaned(spark, out, feeds.RIDESHARE)
 
 
-def _monthly_daily_means(feed: Feed):
-    def build(cleaned: DataFrame) -> DataFrame:
-        means = daily_means(cleaned, feed)
-        return means.withColumn("month", F.date_format("pickup_date", "yyyy-MM"))
-
-    return build
-
-
 def rideshare_stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rideshare daily means maintained as landing rows stream in; the final table once consumed."""
-    feed = feeds.RIDESHARE
-    out = _run(spark, data_dir, feed, derived={"daily_means": _monthly_daily_means(feed)})
-    means = spark.read.parquet(f"{out}/daily_means")
-    return means.select("pickup_date", *feed.measures)
+    out = _run(spark, data_dir, feeds.RIDESHARE)
+    return clean_stream.published_daily_means(spark, out, feeds.RIDESHARE)

@@ -1,6 +1,8 @@
 import uuid
 
+import pytest
 from frames import assert_same_rows, run_sql
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ridelens import feeds
@@ -66,12 +68,11 @@ def test_stream_resumes_without_doubling(spark, small_dir):
     out = _folder(spark, "stream")
     source = jobs.landing_source(small_dir, feed)
     zones = tables.table_path(small_dir, "taxi_zones")
-    derived = {"daily_means": jobs._monthly_daily_means(feed)}
     for _ in range(2):
-        q = clean_stream.start_cleaning_stream(spark, source, zones, feed, out, derived=derived)
+        q = clean_stream.start_cleaning_stream(spark, source, zones, feed, out)
         q.awaitTermination()
     assert_same_rows(clean_stream.published_cleaned(spark, out, feed), run_sql(small_dir, cleaning.RIDESHARE_CLEAN_SQL))
-    means = spark.read.parquet(f"{out}/daily_means").select("pickup_date", *feed.measures)
+    means = clean_stream.published_daily_means(spark, out, feed)
     assert_same_rows(means, run_sql(small_dir, analysis.RIDESHARE_DAILY_MEANS_SQL))
 
 
@@ -99,3 +100,54 @@ def test_stream_over_split_arrivals_equals_batch_cleaning(spark, small_dir):
     q = clean_stream.start_cleaning_stream(spark, glob, zones, feed, out)
     q.awaitTermination()
     assert_same_rows(clean_stream.published_cleaned(spark, out, feed), run_sql(small_dir, cleaning.TAXI_CLEAN_SQL))
+
+
+@pytest.mark.parametrize("part", ["counts", "fences"])
+def test_batch_stopped_halfway_stays_unseen_and_is_finished_later(spark, odd_dir, monkeypatch, part):
+    feed = feeds.TAXI
+    landing = tables.read_landing(spark, tables.table_path(odd_dir, feed.landing_table), feed)
+    zones = tables.read_zone_lookup(spark, tables.table_path(odd_dir, "taxi_zones"))
+    out = _folder(spark, "halfway")
+    halves = [landing.where(F.col("trip_id") % 2 == k) for k in (0, 1)]
+    clean_stream.add_batch(halves[0], 0, zones, feed, out)
+    before = clean_stream.published_cleaned(spark, out, feed)
+    want = cleaning.Cleaning(feed, halves[0], zones).cleaned
+    assert before.exceptAll(want).count() == 0 and want.exceptAll(before).count() == 0
+
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if f"/{part}/" in path:
+            raise RuntimeError("stopped for the test")
+        write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            clean_stream.add_batch(halves[1], 1, zones, feed, out)
+    still = clean_stream.published_cleaned(spark, out, feed)
+    assert still.exceptAll(want).count() == 0 and want.exceptAll(still).count() == 0
+    for _ in range(2):
+        clean_stream.add_batch(halves[1], 1, zones, feed, out)
+        assert_same_rows(clean_stream.published_cleaned(spark, out, feed), run_sql(odd_dir, cleaning.TAXI_CLEAN_SQL))
+    assert_same_rows(clean_stream.published_rejected(spark, out, feed), run_sql(odd_dir, cleaning.TAXI_REJECTED_SQL))
+    assert_same_rows(clean_stream.published_daily_means(spark, out, feed), run_sql(odd_dir, analysis.TAXI_DAILY_MEANS_SQL))
+
+
+def test_later_batches_do_not_read_earlier_landing_rows(spark, small_dir, monkeypatch):
+    feed = feeds.TAXI
+    landing = tables.read_landing(spark, tables.table_path(small_dir, feed.landing_table), feed)
+    zones = tables.read_zone_lookup(spark, tables.table_path(small_dir, "taxi_zones"))
+    out = _folder(spark, "own-rows")
+    tagged = []
+    tag = cleaning.tag_rules
+    monkeypatch.setattr(cleaning, "tag_rules", lambda feed, rows, zones: tagged.append(rows.count()) or tag(feed, rows, zones))
+    for k in range(3):
+        clean_stream.add_batch(landing.where(F.col("trip_id") % 3 == k), k, zones, feed, out)
+    assert sum(tagged) == landing.count()
+
+
+def test_stream_without_rows_publishes_nothing(spark):
+    out = _folder(spark, "nothing")
+    assert clean_stream.published_cleaned(spark, out, feeds.TAXI).count() == 0
+    assert clean_stream.published_daily_means(spark, out, feeds.TAXI).count() == 0
