@@ -2,50 +2,46 @@
 
 Spark's exact ``percentile``/``percentile_disc`` keep every distinct value of a
 group in one aggregation buffer, which does not survive a month of a large
-feed. ``exact_ranks`` finds exact order statistics in two passes:
+feed. ``exact_ranks_of`` finds exact order statistics of several columns at once:
 
-1. one grouped pass of ``percentile_approx`` plus the group size brackets
+1. one grouped pass of ``percentile_approx`` plus the group sizes brackets
    every requested rank between two sketch values;
-2. a second pass counts, per group, the rows below each bracket and the rows
-   at each distinct value inside it (map-side combined, so only counts move
-   through the shuffle); a running sum over the bracketed counts, which is
-   small by construction (about 8 / accuracy of the group), then picks the
-   value at the exact rank.
+2. one pass counts, per group, the rows below each bracket;
+3. one pass emits the values inside the brackets, about 8 / accuracy of a
+   group, and counts them per distinct value; a running sum over these counts
+   then picks the value at the exact rank.
 
-When a group is so large that its bracket would still hold more than
+Rows are never copied: a row leaves the last pass only where it lies in a bracket.
+When a group is so large that a bracket would still hold more than
 ``max_candidates`` rows (a month holding a third of a very large table), the
-bracket is first narrowed by equal-width histogram passes: each pass counts
-the bracketed rows per bucket (map-side combined, so only bucket counts
-move), and the bucket holding the rank becomes the next bracket, until it is
-small enough for the final count-and-pick pass.
-
-Only a few rows per group and request reach the driver, so the groups must
-be few (months, measures), not the rows. The result is checked: should a
-bracket ever miss its rank the job fails instead of returning a wrong value.
+bracket is first narrowed by sketching its own contents on a fine grid.
+
+Brackets are a table with a row per group that is joined to the rows, so the
+number of groups has no limit either. Should a bracket ever miss its rank the
+job fails instead of returning a wrong value.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from ridelens.session import kept
 
 DEFAULT_ACCURACY = 10_000
 # Half-width of a bracket in units of the sketch's rank error.
 _BRACKET_ERRORS = 4
-# Most groups whose brackets are handled on the driver.
-MAX_GROUPS = 200_000
 # A bracket must span at least this many ranks; smaller groups are counted whole.
 _MIN_BRACKET_RANKS = 64
 # Largest bracket (in rows) picked from directly; larger ones are narrowed first.
 MAX_CANDIDATES = 2_000_000
-# Buckets per narrowing pass.
-_BUCKETS = 4096
+# Steps of the grid on which a large bracket is sketched, and grid steps kept on each side of a rank.
+_GRID = 1000
+_GRID_MARGIN = 2
 
 
 @dataclass(frozen=True)
@@ -62,22 +58,21 @@ class RankRequest:
     p: float
     kind: str = "nearest"
 
-    def rank(self, n: int) -> int:
-        p = Fraction(str(self.p))
+    def rank(self, n: Column) -> Column:
+        """The rank among ``n`` rows, in whole numbers throughout."""
+        share = Fraction(str(self.p))
         if self.kind == "nearest":
-            r = math.ceil(p * n)
-        elif self.kind == "lower":
-            r = math.floor(p * (n - 1)) + 1
-        elif self.kind == "upper":
-            r = math.floor(p * (n - 1)) + 2
+            r = _divided(n * share.numerator + (share.denominator - 1), share.denominator)
+        elif self.kind in ("lower", "upper"):
+            r = _divided((n - 1) * share.numerator, share.denominator) + (1 if self.kind == "lower" else 2)
         else:
             raise ValueError(f"unknown rank kind {self.kind!r}")
-        return min(max(r, 1), n)
+        return F.least(F.greatest(r, F.lit(1)), n)
 
 
-def _key_fields(values: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
-    by_name = {f.name: f for f in values.schema.fields}
-    return [T.StructField(k, by_name[k].dataType, True) for k in keys]
+def _divided(number: Column, by: int) -> Column:
+    """Whole-number division of a non-negative long."""
+    return ((number - number % by) / by).cast("long")
 
 
 def exact_ranks(
@@ -90,194 +85,161 @@ def exact_ranks(
 ) -> DataFrame:
     """Exact order statistics of ``value`` per group of ``keys``.
 
-    Nulls are ignored; copies count. Returns a small local frame with one
-    row per group that has a non-null value: the keys, ``n`` and one double
-    column per request.
+    Nulls are ignored; copies count. Returns one row per group that has a
+    non-null value: the keys, ``n`` and one double column per request.
     """
-    if not keys:
-        # An ungrouped request is one group with a constant key.
-        whole = values.withColumn("_whole", F.lit(0))
-        out = exact_ranks(whole, ["_whole"], value, requests, accuracy, max_candidates)
-        return out.drop("_whole")
-    keys = list(keys)
-    spark = values.sparkSession
-    v = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    eps = 1.0 / accuracy
-    delta = _BRACKET_ERRORS * eps
+    return exact_ranks_of(values, keys, [value], requests, accuracy, max_candidates).drop("column_name")
 
-    probs: list[float] = []
-    bounds: list[tuple[int | None, int | None]] = []
-    for req in requests:
-        lo_p, hi_p = req.p - delta, req.p + delta
-        lo_i = hi_i = None
-        if lo_p > eps:
-            lo_i = len(probs)
-            probs.append(lo_p)
-        if hi_p < 1.0 - eps:
-            hi_i = len(probs)
-            probs.append(hi_p)
-        bounds.append((lo_i, hi_i))
-
-    aggs = [F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")]
-    if probs:
-        aggs.append(F.percentile_approx("_v", [float(p) for p in probs], accuracy).alias("_approx"))
-    summary = v.groupBy(*keys).agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(summary) > MAX_GROUPS:
-        raise ValueError(f"exact quantiles over more than {MAX_GROUPS} groups")
-    key_fields = _key_fields(values, keys)
-    out_schema = T.StructType(
-        key_fields
-        + [T.StructField("n", T.LongType(), True)]
-        + [T.StructField(r.name, T.DoubleType(), True) for r in requests]
+
+def exact_ranks_of(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    requests: Sequence[RankRequest],
+    accuracy: int = DEFAULT_ACCURACY,
+    max_candidates: int = MAX_CANDIDATES,
+) -> DataFrame:
+    """``exact_ranks`` of several columns at once, with a row per group and column (``column_name``)."""
+    group = [f"_k{i}" for i in range(max(1, len(keys)))]
+    # An ungrouped request is one group with a constant key.
+    key_columns = [F.col(k) for k in keys] or [F.lit(0)]
+    v = rows.select(
+        *[k.alias(g) for k, g in zip(key_columns, group)], *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)]
     )
-    if not summary:
-        return spark.createDataFrame([], out_schema)
-
-    bracket_rows = []
-    for row in summary:
-        n = row["n"]
-        approx = row["_approx"] if probs else []
-        small = delta * n < _MIN_BRACKET_RANKS
-        for i, (req, (lo_i, hi_i)) in enumerate(zip(requests, bounds)):
-            lo = approx[lo_i] if lo_i is not None and not small else None
-            hi = approx[hi_i] if hi_i is not None and not small else None
-            bracket_rows.append([*[row[k] for k in keys], i, lo, hi, req.rank(n), row["_min"], row["_max"], n])
-    key_count = len(keys)
-    if any(2 * (delta + eps) * r[-1] > max_candidates for r in bracket_rows):
-        bracket_rows = _narrow(v, keys, key_fields, bracket_rows, max_candidates)
-    # Requests of a group whose brackets coincide (the two ranks around one
-    # interpolation point, or every request of a small group) share one count.
-    bracket_ids: dict[tuple, int] = {}
-    bracket_list = []
-    rank_rows = []
-    for r in bracket_rows:
-        key = tuple(r[:key_count])
-        rid, lo, hi, rank = r[key_count], r[key_count + 1], r[key_count + 2], r[key_count + 3]
-        ident = (key, lo, hi)
-        if ident not in bracket_ids:
-            bracket_ids[ident] = len(bracket_list)
-            bracket_list.append((*key, len(bracket_list), lo, hi))
-        rank_rows.append((*key, bracket_ids[ident], rid, rank))
-    brackets = spark.createDataFrame(
-        bracket_list,
-        T.StructType(
-            key_fields
-            + [
-                T.StructField("bid", T.IntegerType(), False),
-                T.StructField("lo", T.DoubleType(), True),
-                T.StructField("hi", T.DoubleType(), True),
-            ]
-        ),
+    shares = sorted({r.p for r in requests})
+    brackets = _brackets(v, group, len(columns), shares, accuracy, max_candidates, requests)
+
+    def rows_with_brackets() -> DataFrame:
+        return _with_brackets(v, brackets, group)
+
+    cells = [(i, j) for i in range(len(columns)) for j in range(len(shares))]
+    below = rows_with_brackets().groupBy(*group).agg(
+        F.array(*[F.count_if(_below(i, c)) for c, (i, _) in enumerate(cells)]).alias("_below")
     )
-    ranks = spark.createDataFrame(
-        rank_rows,
-        T.StructType(
-            key_fields
-            + [
-                T.StructField("bid", T.IntegerType(), False),
-                T.StructField("rid", T.IntegerType(), False),
-                T.StructField("rank", T.LongType(), False),
-            ]
-        ),
+    # The brackets of a column that is counted whole are all alike, so one of them will do.
+    entries = F.array(
+        *[
+            F.when(_inside(i, c) & (F.lit(j == 0) | ~F.col("_whole")[i]), F.struct(F.lit(c).alias("cell"), F.col(f"_v{i}").alias("val")))
+            for c, (i, j) in enumerate(cells)
+        ]
     )
+    inside = rows_with_brackets().select(*group, F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    upwards = Window.partitionBy(*group, "cell").orderBy("val").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = inside.groupBy(*group, "cell", "val").agg(F.count(F.lit(1)).alias("_c")).withColumn("upto", F.sum("_c").over(upwards))
 
-    # Pass 2: below / inside / above each bracket, counted per distinct inside value.
-    per_bracket = v.join(F.broadcast(brackets), keys, "inner")
-    cls = (
-        F.when(F.col("lo").isNotNull() & (F.col("_v") < F.col("lo")), F.lit(0))
-        .when(F.col("hi").isNotNull() & (F.col("_v") > F.col("hi")), F.lit(2))
-        .otherwise(F.lit(1))
-    )
-    counts = (
-        per_bracket.select(*keys, "bid", cls.alias("cls"), F.when(cls == 1, F.col("_v")).alias("val"))
-        .groupBy(*keys, "bid", "cls", "val")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    sizes = [F.struct(F.lit(i).alias("column"), F.col("_n")[i].alias("n"), F.col("_whole")[i].alias("whole")) for i in range(len(columns))]
+    wanted = [
+        F.struct(
+            F.lit(q).alias("request"),
+            (F.col("column") * len(shares) + F.when(F.col("whole"), 0).otherwise(shares.index(r.p))).alias("cell"),
+            r.rank(F.col("n")).alias("rank"),
+        )
+        for q, r in enumerate(requests)
+    ]
+    # In two steps: one expression for all columns and requests would be too long to compile.
+    targets = _with_brackets(below, brackets, group).select(*group, "_below", F.inline(F.array(*sizes))).where("n > 0")
+    targets = targets.select(*group, "_below", "column", "n", F.inline(F.array(*wanted)))
+    place = F.col("rank") - F.col("_below")[F.col("cell")]
+    targets = targets.select(*group, "column", "n", "request", "cell", place.alias("place"))
+    same = [targets[g].eqNullSafe(counts[g]) for g in group] + [targets["cell"] == counts["cell"]]
+    picked = (
+        targets.join(counts, same, "left")
+        .select(*[targets[g] for g in group], "column", "n", "request", F.when((F.col("upto") >= F.col("place")) & (F.col("place") > 0), F.col("val")).alias("val"))
+        .groupBy(*group, "column", "n", "request")
+        .agg(F.min("val").alias("val"))
     )
-    w = (
-        Window.partitionBy(*keys, "bid")
-        .orderBy("cls", "val")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.when(F.col("val").isNull(), F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")).otherwise(F.col("val"))
+    names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("column") + 1)
+    out = picked.groupBy(*group, "column", "n").agg(*[F.max(F.when(F.col("request") == q, found)).alias(r.name) for q, r in enumerate(requests)])
+    return kept(
+        out.select(*[F.col(g).alias(k) for g, k in zip(group, keys)], names.alias("column_name"), "n", *[r.name for r in requests]), "quantiles"
     )
-    picked = (
-        counts.withColumn("cum", F.sum("cnt").over(w))
-        .join(F.broadcast(ranks), [*keys, "bid"], "inner")
-        .where(F.col("cum") >= F.col("rank"))
-        .groupBy(*keys, "rid")
-        .agg(F.min(F.struct("cls", "val")).alias("_m"))
-        .collect()
+
+
+def _with_brackets(rows: DataFrame, brackets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Rows with their group's brackets. Spark broadcasts that table when its files are small enough."""
+    other = brackets.withColumnsRenamed({g: f"{g}_b" for g in group})
+    return rows.join(other, [F.col(g).eqNullSafe(F.col(f"{g}_b")) for g in group]).drop(*[f"{g}_b" for g in group])
+
+
+def _below(column: int, cell: int) -> Column:
+    return F.col(f"_v{column}") < F.col("_lo")[cell]
+
+
+def _inside(column: int, cell: int) -> Column:
+    x, lo, hi = F.col(f"_v{column}"), F.col("_lo")[cell], F.col("_hi")[cell]
+    return x.isNotNull() & (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
+
+
+def _brackets(
+    v: DataFrame, group: Sequence[str], columns: int, shares: Sequence[float], accuracy: int, max_candidates: int, requests: Sequence[RankRequest]
+) -> DataFrame:
+    """Per group: sizes ``_n`` and whether a column is counted ``_whole``, and bounds ``_lo`` and ``_hi`` per column and share."""
+    eps = 1.0 / accuracy
+    delta = _BRACKET_ERRORS * eps
+    probs: list[float] = []
+
+    def place(p: float) -> int | None:
+        if not eps < p < 1.0 - eps:
+            return None
+        probs.append(p)
+        return len(probs) - 1
+
+    bounds = [(place(p - delta), place(p + delta)) for p in shares]
+    aggs = []
+    for i in range(columns):
+        aggs.append(F.count(f"_v{i}").alias(f"_n{i}"))
+        if probs:
+            aggs.append(F.percentile_approx(f"_v{i}", probs, accuracy).alias(f"_a{i}"))
+    whole = [F.col(f"_n{i}") * F.lit(delta) < _MIN_BRACKET_RANKS for i in range(columns)]
+
+    def bound(i: int, at: int | None) -> Column:
+        return F.lit(None).cast("double") if at is None else F.when(~whole[i], F.col(f"_a{i}")[at])
+
+    table = kept(
+        v.groupBy(*group)
+        .agg(*aggs)
+        .select(
+            *group,
+            F.array(*[F.col(f"_n{i}") for i in range(columns)]).alias("_n"),
+            F.array(*whole).alias("_whole"),
+            F.array(*[bound(i, lo) for i in range(columns) for lo, _ in bounds]).alias("_lo"),
+            F.array(*[bound(i, hi) for i in range(columns) for _, hi in bounds]).alias("_hi"),
+        ),
+        "quantile_brackets",
     )
-    found: dict[tuple, dict[int, float]] = {}
-    for row in picked:
-        if row["_m"]["cls"] != 1:
-            raise RuntimeError("quantile bracket missed its rank")
-        found.setdefault(tuple(row[k] for k in keys), {})[row["rid"]] = row["_m"]["val"]
-    out_rows = []
-    for row in summary:
-        key = tuple(row[k] for k in keys)
-        vals = found.get(key, {})
-        out_rows.append((*key, row["n"], *[vals.get(i) for i in range(len(requests))]))
-    return spark.createDataFrame(out_rows, out_schema)
-
-
-def _bucket(v: F.Column, lo: F.Column, hi: F.Column) -> F.Column:
-    width = hi - lo
-    raw = F.floor((v - lo) / width * F.lit(float(_BUCKETS)))
-    return F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(_BUCKETS)).otherwise(
-        F.least(raw, F.lit(_BUCKETS - 1))
-    ).cast("int")
-
-
-def _narrow(v: DataFrame, keys, key_fields, rows, max_candidates: int):
-    """Shrink oversized brackets with histogram passes; returns rows with the same layout.
-
-    Each row is [keys..., rid, lo, hi, rank, min, max, n]. A narrowed row's
-    bracket becomes the smallest and largest value found in the bucket that
-    holds its rank. Bucket numbers grow with the value, so exactly the rows
-    of that bucket lie in the new bracket; the rank stays global because the
-    final pass counts everything below the bracket again.
-    """
-    spark = v.sparkSession
-    k = len(keys)
-    state = []
-    for r in rows:
-        lo = r[k + 1] if r[k + 1] is not None else r[k + 4]
-        hi = r[k + 2] if r[k + 2] is not None else r[k + 5]
-        state.append({"key": tuple(r[:k]), "rid": r[k], "lo": lo, "hi": hi, "rank": r[k + 3], "n": r[k + 6], "below": 0, "size": r[k + 6]})
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("rid", T.IntegerType()),
-            T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType()),
+    largest = F.max(F.array_max(F.transform(F.arrays_zip("_n", "_whole"), lambda x: F.when(x["_whole"], x["_n"]).otherwise(x["_n"] * (2 * (delta + eps))))))
+    size = table.agg(largest.alias("size")).first()["size"] or 0
+    while size > max_candidates:
+        table = _narrowed(v, table, group, columns, shares, requests)
+        # A rank keeps at most so many of the grid's steps; equal values are counted together and need no room.
+        size = size * (2 * _GRID_MARGIN + 2) / _GRID
+    return table
+
+
+def _narrowed(v: DataFrame, brackets: DataFrame, group: Sequence[str], columns: int, shares: Sequence[float], requests: Sequence[RankRequest]) -> DataFrame:
+    """Every bracket cut down to a few steps of a grid sketched from the values inside it."""
+    grid = [k / _GRID for k in range(_GRID + 1)]
+    cells = [(i, p) for i in range(columns) for p in shares]
+    aggs = []
+    for c, (i, _) in enumerate(cells):
+        aggs += [
+            F.percentile_approx(F.when(_inside(i, c), F.col(f"_v{i}")), grid, 20 * _GRID).alias(f"_g{c}"),
+            F.count_if(_inside(i, c)).alias(f"_m{c}"),
+            F.count_if(_below(i, c)).alias(f"_b{c}"),
         ]
-    )
-    for _ in range(16):
-        active = [st for st in state if st["size"] > max_candidates and st["hi"] > st["lo"]]
-        if not active:
-            break
-        frame = spark.createDataFrame([(*st["key"], st["rid"], st["lo"], st["hi"]) for st in active], schema)
-        joined = v.join(F.broadcast(frame), keys, "inner")
-        b = _bucket(F.col("_v"), F.col("lo"), F.col("hi"))
-        counts = joined.groupBy(*keys, "rid", b.alias("b")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")
-        ).collect()
-        hist: dict[tuple, list] = {}
-        for c in counts:
-            hist.setdefault((tuple(c[x] for x in keys), c["rid"]), []).append(c)
-        for st in active:
-            cells = sorted(hist.get((st["key"], st["rid"]), []), key=lambda c: c["b"])
-            cum = 0
-            for c in cells:
-                if cum + c["c"] >= st["rank"]:
-                    if c["b"] in (-1, _BUCKETS):
-                        raise RuntimeError("quantile bracket missed its rank")
-                    st["lo"], st["hi"], st["size"] = c["mn"], c["mx"], c["c"]
-                    break
-                cum += c["c"]
-    out = []
-    for st in state:
-        out.append([*st["key"], st["rid"], st["lo"], st["hi"], st["rank"], None, None, st["n"]])
-    return out
+    sketched = _with_brackets(_with_brackets(v, brackets, group).groupBy(*group).agg(*aggs), brackets, group)
+    lows, highs = [], []
+    for c, (i, p) in enumerate(cells):
+        ranks = [r.rank(F.col("_n")[i]) for r in requests if r.p == p]
+        first, last = (ranks[0], ranks[0]) if len(ranks) == 1 else (F.least(*ranks), F.greatest(*ranks))
+        step = [F.floor((r - F.col(f"_b{c}")) * _GRID / F.greatest(F.col(f"_m{c}"), F.lit(1))).cast("int") for r in (first, last)]
+        low, high = step[0] - _GRID_MARGIN, step[1] + _GRID_MARGIN + 1
+        lows.append(F.when(low >= 0, F.get(f"_g{c}", low)).otherwise(F.col("_lo")[c]))
+        highs.append(F.when(high <= _GRID, F.get(f"_g{c}", high)).otherwise(F.col("_hi")[c]))
+    whole = F.transform("_whole", lambda x: F.lit(False))
+    table = sketched.select(*group, "_n", whole.alias("_whole"), F.array(*lows).alias("_lo"), F.array(*highs).alias("_hi"))
+    return kept(table, "quantile_brackets")
 
 
 def approx_quantiles(

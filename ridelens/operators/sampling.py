@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.session import kept
+
 _UNIT = float(1 << 53)
 
 
@@ -49,26 +51,24 @@ def stratified_sample(
     return df.where(keep)
 
 
-# Candidate hash thresholds 2^-k: the chosen one keeps at most about twice the requested rows.
-_LADDER = [2.0**-k for k in range(0, 52)]
+# Rows that a first draw aims at, in multiples of the sample size.
+_MARGIN = 2
 
 
 def fixed_size_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """Exactly min(n, rows) row occurrences without replacement.
+    """Exactly min(n, rows) row occurrences without replacement: those with the n smallest seeded hashes.
 
-    Rows are ranked by their seeded hash, ties broken by every column, and
-    the first n are kept. One counting pass counts the rows under a ladder of
-    hash thresholds; only the rows under the smallest threshold that still
-    holds n rows (at most about 2n of them) are then ordered, so no task ever
-    merges more than a few times n rows however many partitions the input has.
+    Equal hashes are ordered by every column. Rows above a hash limit that leaves about 2n of them never
+    leave their task, so only these are written and put in order, however large the input is. Counting the
+    rows needs no columns. Should copies of a row make the draw too small, the limit rises and it is repeated.
     """
     cols = df.columns
     u = uniform_hash(cols, seed)
-    counts = df.agg(*[F.count_if(u < F.lit(t)).alias(f"c{i}") for i, t in enumerate(_LADDER)]).collect()[0]
-    limit = 1.0
-    for i, t in enumerate(_LADDER):
-        if counts[f"c{i}"] >= n:
-            limit = t
-    candidates = df.where(u < F.lit(limit)) if limit < 1.0 else df
-    order = [uniform_hash(cols, seed)] + [F.col(c).asc_nulls_first() for c in cols]
-    return candidates.orderBy(*order).limit(n)
+    rows = df.count()
+    limit = _MARGIN * (n + 20) / max(rows, 1)
+    while True:
+        drawn = kept(df if limit >= 1 else df.where(u < F.lit(limit)), "sample_candidates")
+        if limit >= 1 or drawn.count() >= n:
+            break
+        limit *= 4
+    return drawn.orderBy(u, *[F.col(c).asc_nulls_first() for c in cols]).limit(n)

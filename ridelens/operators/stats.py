@@ -126,11 +126,10 @@ def box_summaries(df: DataFrame, measures: Sequence[str], width: float = 1.5) ->
     without sorting a measure in one task.
     """
     spark = df.sparkSession
-    long = unpivot(df, [], measures, "measure", "value")
     requests = []
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         requests += [quantiles.RankRequest(f"{name}_a", p, "lower"), quantiles.RankRequest(f"{name}_b", p, "upper")]
-    ranks = {r["measure"]: r for r in quantiles.exact_ranks(long, ["measure"], "value", requests).collect()}
+    ranks = {r["column_name"]: r for r in quantiles.exact_ranks_of(df, [], measures, requests).collect()}
     quart = {}
     for m, r in ranks.items():
         n = r["n"]

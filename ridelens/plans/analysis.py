@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from ridelens import feeds
 from ridelens.feeds import Feed
 from ridelens.operators import joins, sampling, stats
+from ridelens.operators.sets import union_all
 from ridelens.plans.cleaning import RIDESHARE_CLEAN_SQL, TAXI_CLEAN_SQL, cleaned_trips, read_cleaned
 from ridelens.plans.sqltext import with_views
-from ridelens.session import new_output_folder
+from ridelens.session import kept, new_output_folder
 from ridelens.sources import sinks, tables
 
 WEATHER_COLUMNS = ("temp", "humidity", "precip")
@@ -29,18 +30,8 @@ def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_weather(spark, tables.table_path(data_dir, "daily_weather"))
 
 
-def _kept(rows: DataFrame, job: str, columns: list[str] | None = None) -> DataFrame:
-    """The needed columns of ``rows``, written once, for jobs that pass over them several times.
-
-    The landing rows are then cleaned once, and later passes read a narrow table.
-    """
-    out = new_output_folder(rows.sparkSession, job)
-    rows.select(*(columns or rows.columns)).write.parquet(out)
-    return rows.sparkSession.read.parquet(out)
-
-
 def _kept_measures(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return _kept(cleaned_trips(spark, data_dir, feed), f"{feed.name}_measures", ["month", *feed.measures])
+    return kept(cleaned_trips(spark, data_dir, feed), f"{feed.name}_measures", ["month", *feed.measures])
 
 
 # ---- time series -----------------------------------------------------------
@@ -76,22 +67,25 @@ def rideshare_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_means(cleaned_trips(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE)
 
 
+def feed_points(trips: DataFrame, feed: Feed) -> DataFrame:
+    """Daily and hourly means of every measure as (feed, axis, x, measure, value), from one pass over the trips.
+
+    Sums per date and hour are kept; both axes are added up from them.
+    """
+    date, hour = F.to_date("pickup_datetime").alias("pickup_date"), F.hour("pickup_datetime").alias("hour")
+    sums = [F.sum(F.col(m).cast("double")).alias(m) for m in feed.measures]
+    counts = [F.count(m).alias(f"{m}_rows") for m in feed.measures]
+    cells = kept(trips.groupBy(date, hour).agg(*sums, *counts), f"{feed.name}_hour_sums")
+    parts = []
+    for axis, x in (("pickup_date", F.date_format("pickup_date", "yyyy-MM-dd")), ("hour", F.col("hour").cast("string"))):
+        means = cells.groupBy(x.alias("x")).agg(*[F.try_divide(F.sum(m), F.sum(f"{m}_rows")).alias(m) for m in feed.measures])
+        parts.append(stats.unpivot(means, ["x"], feed.measures, "measure", "value").withColumn("axis", F.lit(axis)))
+    return union_all(parts).select(F.lit(feed.name).alias("feed"), "axis", "x", "measure", "value")
+
+
 def mean_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart points (feed, axis, x, measure, value) of daily and hourly means of both feeds."""
-    parts = []
-    for feed in (feeds.TAXI, feeds.RIDESHARE):
-        trips = cleaned_trips(spark, data_dir, feed)
-        daily = daily_means(trips, feed).select(
-            F.date_format("pickup_date", "yyyy-MM-dd").alias("x"), *feed.measures
-        )
-        hourly = hourly_means(trips, feed).select(F.col("hour").cast("string").alias("x"), *feed.measures)
-        for axis, frame in (("pickup_date", daily), ("hour", hourly)):
-            long = stats.unpivot(frame, ["x"], feed.measures, "measure", "value")
-            parts.append(long.select(F.lit(feed.name).alias("feed"), F.lit(axis).alias("axis"), "x", "measure", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all([feed_points(cleaned_trips(spark, data_dir, feed), feed) for feed in (feeds.TAXI, feeds.RIDESHARE)])
 
 
 def taxi_vendor_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +163,7 @@ def taxi_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of the taxi measures and daily weather, all months pooled."""
     m = feeds.TAXI.measures
     columns = [*m, *WEATHER_COLUMNS]
-    rows = _kept(trips_with_weather(spark, data_dir, feeds.TAXI), "taxi_weather_measures", columns)
+    rows = kept(trips_with_weather(spark, data_dir, feeds.TAXI), "taxi_weather_measures", columns)
     return stats.correlations(rows, [], columns, complete=m)
 
 
@@ -177,7 +171,7 @@ def rideshare_weather_correlations(spark: SparkSession, data_dir: str) -> DataFr
     """Correlations of the rideshare measures and daily weather, all months pooled."""
     m = feeds.RIDESHARE.measures
     columns = [*m, *WEATHER_COLUMNS]
-    rows = _kept(trips_with_weather(spark, data_dir, feeds.RIDESHARE), "rideshare_weather_measures", columns)
+    rows = kept(trips_with_weather(spark, data_dir, feeds.RIDESHARE), "rideshare_weather_measures", columns)
     return stats.correlations(rows, [], columns, complete=m)
 
 
@@ -229,16 +223,19 @@ def rideshare_curate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_sample(spark, data_dir, feeds.RIDESHARE)
 
 
+def fixed_size_sample(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Exactly FIXED_SAMPLE_SIZE cleaned trips, or all if there are fewer; see ``sampling.fixed_size_sample``."""
+    return sampling.fixed_size_sample(cleaned_trips(spark, data_dir, feed), FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
+
+
 def taxi_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 10,000 cleaned taxi trips (or all, if fewer), drawn repeatably without replacement."""
-    trips = _kept(cleaned_trips(spark, data_dir, feeds.TAXI), "taxi_sample_input")
-    return sampling.fixed_size_sample(trips, FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
+    return fixed_size_sample(spark, data_dir, feeds.TAXI)
 
 
 def rideshare_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 10,000 cleaned rideshare trips (or all, if fewer), drawn repeatably without replacement."""
-    trips = _kept(cleaned_trips(spark, data_dir, feeds.RIDESHARE), "rideshare_sample_input")
-    return sampling.fixed_size_sample(trips, FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
+    return fixed_size_sample(spark, data_dir, feeds.RIDESHARE)
 
 
 # ---------------------------------------------------------------------------

@@ -20,7 +20,9 @@ from ridelens.feeds import Feed
 from ridelens.functions import derive
 from ridelens.operators import quantiles, stats
 from ridelens.operators.filters import any_true
+from ridelens.operators.sets import union_all
 from ridelens.plans.sqltext import with_views
+from ridelens.session import kept
 from ridelens.sources import tables
 
 OUTLIER_COLUMNS = ("fare_per_miles", "trip_distance", "trip_time")
@@ -103,69 +105,84 @@ def measure_ranges(frame: DataFrame, feed: Feed) -> DataFrame:
 
 
 def outlier_counts(frame: DataFrame) -> DataFrame:
-    """Per month and column: exact 0.1 / 0.9 fences and the count of values strictly outside."""
-    long = stats.unpivot(frame, ["month"], OUTLIER_COLUMNS, "column_name", "value")
-    q = quantiles.exact_ranks(
-        long,
-        ["month", "column_name"],
-        "value",
-        [
-            quantiles.RankRequest("a", feeds.FENCE_LOW_P),
-            quantiles.RankRequest("b", feeds.FENCE_HIGH_P),
-        ],
-    )
+    """Per month and column: exact 0.1 / 0.9 fences and the count of values strictly outside.
+
+    The landing rows are read once; the passes for the quantiles and the count read a table of the
+    three columns.
+    """
+    values = kept(frame, "outlier_values", ["month", *OUTLIER_COLUMNS])
+    requests = [quantiles.RankRequest("a", feeds.FENCE_LOW_P), quantiles.RankRequest("b", feeds.FENCE_HIGH_P)]
     lower, upper = quantiles.fences(F.col("a"), F.col("b"), feeds.FENCE_WIDTH)
-    bounds = q.select("month", "column_name", lower.alias("lower_fence"), upper.alias("upper_fence"))
-    grid = long.select("month", "column_name").distinct()
-    joined = long.join(F.broadcast(bounds), ["month", "column_name"], "left")
-    v = F.col("value")
-    counted = joined.groupBy("month", "column_name").agg(
-        F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outliers")
+    ranks = quantiles.exact_ranks_of(values, ["month"], OUTLIER_COLUMNS, requests)
+
+    def of(column: str, bound: F.Column) -> F.Column:
+        return F.max(F.when(F.col("column_name") == column, bound))
+
+    bounds = ranks.groupBy("month").agg(
+        *[x for c in OUTLIER_COLUMNS for x in (of(c, lower).alias(f"_low_{c}"), of(c, upper).alias(f"_high_{c}"))]
     )
-    return (
-        grid.join(bounds, ["month", "column_name"], "left")
-        .join(counted, ["month", "column_name"], "left")
-        .select(
-            "month",
-            "column_name",
-            "lower_fence",
-            "upper_fence",
-            F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"),
+    outside = [F.count_if((F.col(c) < F.col(f"_low_{c}")) | (F.col(c) > F.col(f"_high_{c}"))).alias(c) for c in OUTLIER_COLUMNS]
+    fences = [F.first(f"_{side}_{c}").alias(f"_{side}_{c}") for c in OUTLIER_COLUMNS for side in ("low", "high")]
+    counted = values.join(bounds, "month", "left").groupBy("month").agg(*outside, *fences)
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"_low_{c}").alias("lower_fence"),
+            F.col(f"_high_{c}").alias("upper_fence"),
+            F.col(c).alias("outliers"),
         )
-    )
+        for c in OUTLIER_COLUMNS
+    ]
+    return counted.select("month", F.inline(F.array(*rows)))
+
+
+def group_summary(frame: DataFrame, feed: Feed) -> DataFrame:
+    """One row per month and vendor or licensee with every count, minimum and maximum that a profile shows.
+
+    One pass over the landing rows fills it. ``nn_<i>`` counts the non-null values of the i-th profiled
+    column, ``min_<i>`` and ``max_<i>`` are the range of the i-th matched measure.
+    """
+    cols = profiled_columns(frame)
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(any_true([F.col(c).isNull() for c in cols])).alias("rows_with_nulls")]
+    aggs += [F.count(F.col(c)).alias(f"nn_{i}") for i, c in enumerate(cols)]
+    for i, (_, c) in enumerate(stats.match_columns(frame.columns, feed.profile_measures)):
+        aggs += [F.min(F.col(c).cast("double")).alias(f"min_{i}"), F.max(F.col(c).cast("double")).alias(f"max_{i}")]
+    return kept(frame.groupBy("month", _group_text(feed).alias("group_value")).agg(*aggs), f"{feed.name}_profile")
 
 
 def long_profile(frame: DataFrame, feed: Feed) -> DataFrame:
-    """Every section in one long table ``(month, section, subject, metric, value)``."""
+    """Every section in one long table ``(month, section, subject, metric, value)``.
 
-    def rows_of(df: DataFrame, section: str, subject, metrics: dict[str, str]) -> DataFrame:
-        entries = F.array(
-            *[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value")) for m, c in metrics.items()]
-        )
-        subj = F.lit(subject) if isinstance(subject, str) and subject == "all" else F.col(subject)
-        return df.select(
-            "month", F.lit(section).alias("section"), subj.cast("string").alias("subject"), F.inline(entries)
+    The landing rows are read twice: once for ``group_summary``, which all sections but the outliers come
+    from, and once for the values that outliers are found in.
+    """
+
+    def entry(section: str, subject: F.Column | str, metric: str, value: F.Column | str) -> F.Column:
+        subject = F.lit(subject) if isinstance(subject, str) else subject
+        value = F.col(value) if isinstance(value, str) else value
+        return F.struct(
+            F.lit(section).alias("section"), subject.alias("subject"), F.lit(metric).alias("metric"), value.cast("double").alias("value")
         )
 
-    parts = [
-        rows_of(row_counts(frame), "rows", "all", {"count": "rows"}),
-        rows_of(group_counts(frame, feed), "group", "group_value", {"count": "rows"}),
-        rows_of(measure_ranges(frame, feed), "range", "column_name", {"min": "min_value", "max": "max_value"}),
-        rows_of(
-            outlier_counts(frame),
-            "outliers",
-            "column_name",
-            {"lower_fence": "lower_fence", "upper_fence": "upper_fence", "count": "outliers"},
-        ),
-        rows_of(null_counts(frame), "nulls", "column_name", {"null_count": "null_count", "non_null_count": "non_null_count"}),
-        rows_of(
-            null_rows(frame, feed).withColumn("_g", _group_text(feed)), "null_rows", "_g", {"count": "rows_with_nulls"}
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cols = profiled_columns(frame)
+    measures = [name for name, _ in stats.match_columns(frame.columns, feed.profile_measures)]
+    groups = group_summary(frame, feed)
+    months = groups.groupBy("month").agg(
+        F.sum("rows").alias("rows"),
+        *[F.sum(f"nn_{i}").alias(f"nn_{i}") for i in range(len(cols))],
+        *[x for i in range(len(measures)) for x in (F.min(f"min_{i}").alias(f"min_{i}"), F.max(f"max_{i}").alias(f"max_{i}"))],
+    )
+    of_month = [entry("rows", "all", "count", "rows")]
+    for i, c in enumerate(cols):
+        of_month += [entry("nulls", c, "null_count", F.col("rows") - F.col(f"nn_{i}")), entry("nulls", c, "non_null_count", f"nn_{i}")]
+    for i, m in enumerate(measures):
+        of_month += [entry("range", m, "min", f"min_{i}"), entry("range", m, "max", f"max_{i}")]
+    group = F.col("group_value")
+    of_group = [entry("group", group, "count", "rows"), entry("null_rows", group, "count", "rows_with_nulls")]
+    column = F.col("column_name")
+    of_column = [entry("outliers", column, m, c) for m, c in (("lower_fence", "lower_fence"), ("upper_fence", "upper_fence"), ("count", "outliers"))]
+    parts = ((months, of_month), (groups, of_group), (outlier_counts(frame), of_column))
+    return union_all([table.select("month", F.inline(F.array(*entries))) for table, entries in parts])
 
 
 # ---- jobs ------------------------------------------------------------------------

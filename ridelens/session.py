@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,3 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
 def new_output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so a run never replaces another run's files."""
     return f"{shared_folder(spark)}/ridelens/{job}/{uuid.uuid4().hex}"
+
+
+def kept(rows: DataFrame, job: str, columns: list[str] | None = None) -> DataFrame:
+    """The needed columns of ``rows``, written once and read back, for jobs that pass over them several times."""
+    spark = rows.sparkSession
+    table = rows.select(*(columns or rows.columns))
+    folder = new_output_folder(spark, job)
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)

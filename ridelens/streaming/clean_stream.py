@@ -96,13 +96,11 @@ def month_fences(spark: SparkSession, out_dir: str, feed: Feed, months: list[str
     all fail earlier rules has null fences.
     """
     counts = _state(spark, out_dir, "counts", COUNTS).where(F.col("month").isin(months) & (F.col("batch_id") <= last_batch))
-    totals = {r["month"]: r["rows"] for r in counts.groupBy("month").agg(F.sum("rows").alias("rows")).collect()}
-    ranks = spark.createDataFrame(
-        [(m, q.name, q.rank(n)) for m, n in totals.items() for q in QUANTILES], "month string, quantile string, rank long"
-    )
+    wanted = F.array(*[F.struct(F.lit(q.name).alias("quantile"), q.rank(F.col("rows")).alias("rank")) for q in QUANTILES])
+    ranks = counts.groupBy("month").agg(F.sum("rows").alias("rows")).select("month", F.inline(wanted))
     upwards = Window.partitionBy("month").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     merged = counts.groupBy("month", "bucket").agg(F.sum("rows").alias("rows")).withColumn("upto", F.sum("rows").over(upwards))
-    holding = merged.join(F.broadcast(ranks), "month").where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("rows") < F.col("rank")))
+    holding = merged.join(ranks, "month").where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("rows") < F.col("rank")))
     found = holding.select("month", "quantile", "bucket", (F.col("rank") - F.col("upto") + F.col("rows")).alias("place")).collect()
 
     values = _trips(spark, out_dir, feed).where(F.col("rule").isNull() & (F.col("batch_id") <= last_batch))
