@@ -1,8 +1,8 @@
 """Analysis of cleaned trips: time series, ranges, distributions,
 correlations, weather enrichment and the curated samples.
 
-Every job starts from the cleaned rows of a feed (computed from its landing
-table) and keeps them in Spark; only per-measure summaries are small enough
+Every job starts from the cleaned rows of a feed, computed from its landing
+table or read where ``cleaned`` says they are published, and keeps them in Spark; only per-measure summaries are small enough
 to be gathered.
 """
 
@@ -16,7 +16,7 @@ from ridelens import feeds
 from ridelens.feeds import Feed
 from ridelens.operators import joins, sampling, stats
 from ridelens.operators.sets import union_all
-from ridelens.plans.cleaning import RIDESHARE_CLEAN_SQL, TAXI_CLEAN_SQL, cleaned_trips, read_cleaned
+from ridelens.plans.cleaning import RIDESHARE_CLEAN_SQL, TAXI_CLEAN_SQL, Published, cleaned_trips, read_cleaned
 from ridelens.plans.sqltext import with_views
 from ridelens.session import kept, new_output_folder
 from ridelens.sources import sinks, tables
@@ -30,8 +30,8 @@ def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_weather(spark, tables.table_path(data_dir, "daily_weather"))
 
 
-def _kept_measures(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return kept(cleaned_trips(spark, data_dir, feed), f"{feed.name}_measures", ["month", *feed.measures])
+def _kept_measures(spark: SparkSession, data_dir: str, feed: Feed, cleaned: Published | None = None) -> DataFrame:
+    return kept(cleaned_trips(spark, data_dir, feed, cleaned=cleaned), f"{feed.name}_measures", ["month", *feed.measures])
 
 
 # ---- time series -----------------------------------------------------------
@@ -47,24 +47,24 @@ def hourly_means(trips: DataFrame, feed: Feed) -> DataFrame:
     return stats.group_means(trips, [F.hour("pickup_datetime").cast("int").alias("hour")], feed.measures)
 
 
-def taxi_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_daily_means(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Daily means of the 13 taxi measures over all cleaned trips."""
-    return daily_means(cleaned_trips(spark, data_dir, feeds.TAXI), feeds.TAXI)
+    return daily_means(cleaned_trips(spark, data_dir, feeds.TAXI, cleaned=cleaned), feeds.TAXI)
 
 
-def rideshare_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_daily_means(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Daily means of the 13 rideshare measures over all cleaned trips."""
-    return daily_means(cleaned_trips(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE)
+    return daily_means(cleaned_trips(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned), feeds.RIDESHARE)
 
 
-def taxi_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_hourly_means(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Hour-of-day means of the 13 taxi measures, all cleaned months pooled."""
-    return hourly_means(cleaned_trips(spark, data_dir, feeds.TAXI), feeds.TAXI)
+    return hourly_means(cleaned_trips(spark, data_dir, feeds.TAXI, cleaned=cleaned), feeds.TAXI)
 
 
-def rideshare_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_hourly_means(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Hour-of-day means of the 13 rideshare measures, all cleaned months pooled."""
-    return hourly_means(cleaned_trips(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE)
+    return hourly_means(cleaned_trips(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned), feeds.RIDESHARE)
 
 
 def feed_points(trips: DataFrame, feed: Feed) -> DataFrame:
@@ -83,19 +83,19 @@ def feed_points(trips: DataFrame, feed: Feed) -> DataFrame:
     return union_all(parts).select(F.lit(feed.name).alias("feed"), "axis", "x", "measure", "value")
 
 
-def mean_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_points(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Chart points (feed, axis, x, measure, value) of daily and hourly means of both feeds."""
-    return union_all([feed_points(cleaned_trips(spark, data_dir, feed), feed) for feed in (feeds.TAXI, feeds.RIDESHARE)])
+    return union_all([feed_points(cleaned_trips(spark, data_dir, feed, cleaned=cleaned), feed) for feed in (feeds.TAXI, feeds.RIDESHARE)])
 
 
-def taxi_vendor_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_vendor_averages(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Mean of each taxi measure per vendor, named average_<measure>."""
-    return stats.group_means(cleaned_trips(spark, data_dir, feeds.TAXI), ["VendorID"], feeds.TAXI.measures, "average_")
+    return stats.group_means(cleaned_trips(spark, data_dir, feeds.TAXI, cleaned=cleaned), ["VendorID"], feeds.TAXI.measures, "average_")
 
 
-def rideshare_base_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_base_averages(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Mean of each rideshare measure per dispatching base (exact text), named average_<measure>."""
-    trips = cleaned_trips(spark, data_dir, feeds.RIDESHARE)
+    trips = cleaned_trips(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned)
     return stats.group_means(trips, ["dispatching_base_num"], feeds.RIDESHARE.measures, "average_")
 
 
@@ -111,100 +111,100 @@ def cleaned_ranges(trips: DataFrame, feed: Feed) -> DataFrame:
     return per_month.unionByName(overall.select(F.lit("all").alias("month"), "column_name", "min_value", "max_value"))
 
 
-def taxi_cleaned_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_ranges(cleaned_trips(spark, data_dir, feeds.TAXI), feeds.TAXI)
+def taxi_cleaned_ranges(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
+    return cleaned_ranges(cleaned_trips(spark, data_dir, feeds.TAXI, cleaned=cleaned), feeds.TAXI)
 
 
-def rideshare_cleaned_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_ranges(cleaned_trips(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE)
+def rideshare_cleaned_ranges(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
+    return cleaned_ranges(cleaned_trips(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned), feeds.RIDESHARE)
 
 
-def taxi_measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_measure_histograms(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Fifty-bin equal-width histograms of every taxi measure over all cleaned trips."""
-    return stats.histograms(_kept_measures(spark, data_dir, feeds.TAXI), feeds.TAXI.measures, HISTOGRAM_BINS)
+    return stats.histograms(_kept_measures(spark, data_dir, feeds.TAXI, cleaned=cleaned), feeds.TAXI.measures, HISTOGRAM_BINS)
 
 
-def rideshare_measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_measure_histograms(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Fifty-bin equal-width histograms of every rideshare measure over all cleaned trips."""
-    return stats.histograms(_kept_measures(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE.measures, HISTOGRAM_BINS)
+    return stats.histograms(_kept_measures(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned), feeds.RIDESHARE.measures, HISTOGRAM_BINS)
 
 
-def taxi_box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_box_summaries(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Box-plot statistics of every taxi measure over all cleaned trips."""
-    return stats.box_summaries(_kept_measures(spark, data_dir, feeds.TAXI), feeds.TAXI.measures)
+    return stats.box_summaries(_kept_measures(spark, data_dir, feeds.TAXI, cleaned=cleaned), feeds.TAXI.measures)
 
 
-def rideshare_box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_box_summaries(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Box-plot statistics of every rideshare measure over all cleaned trips."""
-    return stats.box_summaries(_kept_measures(spark, data_dir, feeds.RIDESHARE), feeds.RIDESHARE.measures)
+    return stats.box_summaries(_kept_measures(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned), feeds.RIDESHARE.measures)
 
 
 # ---- correlations --------------------------------------------------------------
 
 
-def taxi_monthly_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_monthly_correlations(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Per month, correlations of the 13 taxi measures in long form."""
     m = feeds.TAXI.measures
-    return stats.correlations(_kept_measures(spark, data_dir, feeds.TAXI), ["month"], m, complete=m)
+    return stats.correlations(_kept_measures(spark, data_dir, feeds.TAXI, cleaned=cleaned), ["month"], m, complete=m)
 
 
-def rideshare_monthly_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_monthly_correlations(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Per month, correlations of the 13 rideshare measures in long form."""
     m = feeds.RIDESHARE.measures
-    return stats.correlations(_kept_measures(spark, data_dir, feeds.RIDESHARE), ["month"], m, complete=m)
+    return stats.correlations(_kept_measures(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned), ["month"], m, complete=m)
 
 
-def trips_with_weather(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def trips_with_weather(spark: SparkSession, data_dir: str, feed: Feed, cleaned: Published | None = None) -> DataFrame:
     """Cleaned trips joined to the weather of their pickup day (inner join)."""
-    return joins.join_weather(cleaned_trips(spark, data_dir, feed), _weather(spark, data_dir))
+    return joins.join_weather(cleaned_trips(spark, data_dir, feed, cleaned=cleaned), _weather(spark, data_dir))
 
 
-def taxi_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_weather_correlations(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Correlations of the taxi measures and daily weather, all months pooled."""
     m = feeds.TAXI.measures
     columns = [*m, *WEATHER_COLUMNS]
-    rows = kept(trips_with_weather(spark, data_dir, feeds.TAXI), "taxi_weather_measures", columns)
+    rows = kept(trips_with_weather(spark, data_dir, feeds.TAXI, cleaned=cleaned), "taxi_weather_measures", columns)
     return stats.correlations(rows, [], columns, complete=m)
 
 
-def rideshare_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_weather_correlations(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Correlations of the rideshare measures and daily weather, all months pooled."""
     m = feeds.RIDESHARE.measures
     columns = [*m, *WEATHER_COLUMNS]
-    rows = kept(trips_with_weather(spark, data_dir, feeds.RIDESHARE), "rideshare_weather_measures", columns)
+    rows = kept(trips_with_weather(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned), "rideshare_weather_measures", columns)
     return stats.correlations(rows, [], columns, complete=m)
 
 
 # ---- enrichment and curated layers ----------------------------------------------
 
 
-def _enriched_schema(feed: Feed) -> T.StructType:
+def enriched_schema(feed: Feed) -> T.StructType:
     return T.StructType(
         list(feed.clean_schema.fields) + [T.StructField(c, T.DoubleType(), True) for c in WEATHER_COLUMNS]
     )
 
 
-def _publish_with_weather(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def _publish_with_weather(spark: SparkSession, data_dir: str, feed: Feed, cleaned: Published | None = None) -> DataFrame:
     out = new_output_folder(spark, f"{feed.name}_trips_with_weather")
-    rows = trips_with_weather(spark, data_dir, feed)
+    rows = trips_with_weather(spark, data_dir, feed, cleaned=cleaned)
     rows.write.mode("overwrite").partitionBy("month").parquet(out)
-    return sinks.read_months(spark, out, _enriched_schema(feed))
+    return sinks.read_months(spark, out, enriched_schema(feed))
 
 
-def taxi_trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_trips_with_weather(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Write every cleaned taxi trip with its pickup day's weather; returns the written table."""
-    return _publish_with_weather(spark, data_dir, feeds.TAXI)
+    return _publish_with_weather(spark, data_dir, feeds.TAXI, cleaned=cleaned)
 
 
-def rideshare_trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_trips_with_weather(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Write every cleaned rideshare trip with its pickup day's weather; returns the written table."""
-    return _publish_with_weather(spark, data_dir, feeds.RIDESHARE)
+    return _publish_with_weather(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned)
 
 
-def curate_sample(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def curate_sample(spark: SparkSession, data_dir: str, feed: Feed, cleaned: Published | None = None) -> DataFrame:
     """Write the repeatable stratified sample of cleaned trips and a weather-joined copy."""
-    cleaned = cleaned_trips(spark, data_dir, feed)
-    sample = sampling.stratified_sample(cleaned, feed.strata_column, feed.sample_fraction, feeds.SAMPLE_SEED)
+    trips = cleaned_trips(spark, data_dir, feed, cleaned=cleaned)
+    sample = sampling.stratified_sample(trips, feed.strata_column, feed.sample_fraction, feeds.SAMPLE_SEED)
     out = new_output_folder(spark, f"{feed.name}_curated")
     sample.write.mode("overwrite").partitionBy("month").parquet(f"{out}/sample")
     curated = read_cleaned(spark, f"{out}/sample", feed)
@@ -213,29 +213,29 @@ def curate_sample(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return curated
 
 
-def taxi_curate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_curate_sample(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """The repeatable 10% vendor-stratified taxi sample, written as the curated layer."""
-    return curate_sample(spark, data_dir, feeds.TAXI)
+    return curate_sample(spark, data_dir, feeds.TAXI, cleaned=cleaned)
 
 
-def rideshare_curate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_curate_sample(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """The repeatable 5% base-stratified rideshare sample, written as the curated layer."""
-    return curate_sample(spark, data_dir, feeds.RIDESHARE)
+    return curate_sample(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned)
 
 
-def fixed_size_sample(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def fixed_size_sample(spark: SparkSession, data_dir: str, feed: Feed, cleaned: Published | None = None) -> DataFrame:
     """Exactly FIXED_SAMPLE_SIZE cleaned trips, or all if there are fewer; see ``sampling.fixed_size_sample``."""
-    return sampling.fixed_size_sample(cleaned_trips(spark, data_dir, feed), FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
+    return sampling.fixed_size_sample(cleaned_trips(spark, data_dir, feed, cleaned=cleaned), FIXED_SAMPLE_SIZE, feeds.SAMPLE_SEED)
 
 
-def taxi_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_fixed_size_sample(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Exactly 10,000 cleaned taxi trips (or all, if fewer), drawn repeatably without replacement."""
-    return fixed_size_sample(spark, data_dir, feeds.TAXI)
+    return fixed_size_sample(spark, data_dir, feeds.TAXI, cleaned=cleaned)
 
 
-def rideshare_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_fixed_size_sample(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Exactly 10,000 cleaned rideshare trips (or all, if fewer), drawn repeatably without replacement."""
-    return fixed_size_sample(spark, data_dir, feeds.RIDESHARE)
+    return fixed_size_sample(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned)
 
 
 # ---------------------------------------------------------------------------

@@ -20,7 +20,7 @@ driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,7 +33,7 @@ from ridelens.feeds import Feed
 from ridelens.operators import filters, quantiles
 from ridelens.plans.sqltext import with_views
 from ridelens.session import new_output_folder
-from ridelens.sources import schemas, sinks, tables
+from ridelens.sources import schemas, sinks, tables, versions
 
 FENCE_SCHEMA = T.StructType(
     [
@@ -282,11 +282,30 @@ def read_cleaned(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 # Jobs over a folder of landing tables (taxi_trips, rideshare_trips, taxi_zones)
 
 
-def cleaned_trips(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The cleaned rows of a feed, computed from its landing table."""
+# Where each feed's published cleaned table lies, by feed name. Jobs that get it read that table instead of
+# cleaning the feed's landing rows.
+Published = Mapping[str, str]
+
+
+def cleaned_trips(spark: SparkSession, data_dir: str, feed: Feed, cleaned: Published | None = None) -> DataFrame:
+    """The cleaned rows of a feed: those published at ``cleaned[feed.name]``, or else computed from its landing table."""
+    if cleaned and feed.name in cleaned:
+        return read_cleaned(spark, cleaned[feed.name], feed)
     return open_cleaning(spark, data_dir, feed).cleaned
 
 
+def publish_version(cleaning: Cleaning, table_dir: str) -> int:
+    """Publish the cleaned rows as the next version of the table at ``table_dir``; returns its number.
+
+    Months that the landing rows don't touch keep the rows of the version before. Readers see either
+    version as a whole, and a stop before the end leaves the table as it was.
+    """
+    months = {r["month"] for r in cleaning.landing.select("month").distinct().collect()}
+    if cleaning.months is not None:
+        months = set(cleaning.months)
+    return versions.write_version(cleaning.cleaned, table_dir, months)
+
+
 def _clean_and_publish(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[PublishedCleaning, Cleaning]:
     cleaning = open_cleaning(spark, data_dir, feed)
     paths = publish(cleaning, new_output_folder(spark, f"{feed.name}_clean"))

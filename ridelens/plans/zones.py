@@ -16,6 +16,7 @@ from ridelens.operators import geometry, zones
 from ridelens.plans.cleaning import (
     RIDESHARE_CLEAN_SQL,
     TAXI_CLEAN_SQL,
+    Published,
     cleaned_trips,
 )
 from ridelens.plans.sqltext import with_views
@@ -29,44 +30,44 @@ def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_zone_shapes(spark, tables.table_path(data_dir, "zone_shapes"))
 
 
-def shaped_zone_sums(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def shaped_zone_sums(spark: SparkSession, data_dir: str, feed: Feed, cleaned: Published | None = None) -> DataFrame:
     """Per pickup zone sums of cleaned trips, for zones that have an outline."""
-    per_zone = zones.zone_sums(cleaned_trips(spark, data_dir, feed), feed.tip_column, feed is feeds.RIDESHARE)
+    per_zone = zones.zone_sums(cleaned_trips(spark, data_dir, feed, cleaned=cleaned), feed.tip_column, feed is feeds.RIDESHARE)
     return zones.keep_shaped_zones(per_zone, _shapes(spark, data_dir))
 
 
-def zone_metrics(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    per_zone = shaped_zone_sums(spark, data_dir, feed)
+def zone_metrics(spark: SparkSession, data_dir: str, feed: Feed, cleaned: Published | None = None) -> DataFrame:
+    per_zone = shaped_zone_sums(spark, data_dir, feed, cleaned=cleaned)
     return zones.weighted_zone_metrics(per_zone, TIP_NAMES[feed.name], feed is feeds.RIDESHARE)
 
 
-def taxi_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_zone_metrics(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Per pickup zone: taxi trips, earnings, tips, trip share and trip-weighted figures."""
-    return zone_metrics(spark, data_dir, feeds.TAXI)
+    return zone_metrics(spark, data_dir, feeds.TAXI, cleaned=cleaned)
 
 
-def rideshare_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_zone_metrics(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Per pickup zone: rideshare trips, earnings, tips, shares, weighted figures and mean wait."""
-    return zone_metrics(spark, data_dir, feeds.RIDESHARE)
+    return zone_metrics(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned)
 
 
 TAXI_TOP_METRICS = ("proportion_of_total_amount", "proportion_of_tip_amount", "total_trips")
 RIDESHARE_TOP_METRICS = ("proportion_of_total_amount", "proportion_of_tips", "total_trips", "avg_waiting_time")
 
 
-def taxi_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_top_zones(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Five leading taxi pickup zones by weighted earnings, weighted tips and trips."""
-    return zones.top_k_per_metric(taxi_zone_metrics(spark, data_dir), TAXI_TOP_METRICS, 5)
+    return zones.top_k_per_metric(taxi_zone_metrics(spark, data_dir, cleaned=cleaned), TAXI_TOP_METRICS, 5)
 
 
-def rideshare_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_top_zones(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Five leading rideshare pickup zones by weighted earnings, weighted tips, trips and wait."""
-    return zones.top_k_per_metric(rideshare_zone_metrics(spark, data_dir), RIDESHARE_TOP_METRICS, 5)
+    return zones.top_k_per_metric(rideshare_zone_metrics(spark, data_dir, cleaned=cleaned), RIDESHARE_TOP_METRICS, 5)
 
 
-def taxi_top_earning_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_top_earning_zones(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """The five pickup zones with the highest trip-weighted taxi earnings after cleaning, named."""
-    metrics = taxi_zone_metrics(spark, data_dir)
+    metrics = taxi_zone_metrics(spark, data_dir, cleaned=cleaned)
     top = zones.top_k_rows(metrics, "proportion_of_total_amount", 5)
     lookup = tables.read_zone_lookup(spark, tables.table_path(data_dir, "taxi_zones")).select(
         F.col("LocationID").alias("PULocationID"), "Zone"
@@ -77,30 +78,30 @@ def taxi_top_earning_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy("rank")
 
 
-def taxi_fleet_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_fleet_ratios(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Fleet-wide taxi ratios of sums over trips of zones with an outline."""
-    return zones.fleet_ratios(shaped_zone_sums(spark, data_dir, feeds.TAXI), with_waiting=False)
+    return zones.fleet_ratios(shaped_zone_sums(spark, data_dir, feeds.TAXI, cleaned=cleaned), with_waiting=False)
 
 
-def rideshare_fleet_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_fleet_ratios(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Fleet-wide rideshare ratios of sums, plus the mean waiting time."""
-    return zones.fleet_ratios(shaped_zone_sums(spark, data_dir, feeds.RIDESHARE), with_waiting=True)
+    return zones.fleet_ratios(shaped_zone_sums(spark, data_dir, feeds.RIDESHARE, cleaned=cleaned), with_waiting=True)
 
 
-def fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_comparison(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Taxi and rideshare fleet ratios side by side on all cleaned, unsampled trips."""
-    taxi = taxi_fleet_ratios(spark, data_dir).select(
+    taxi = taxi_fleet_ratios(spark, data_dir, cleaned=cleaned).select(
         F.lit("taxi").alias("feed"), "*", F.lit(None).cast("double").alias("avg_waiting_time")
     )
-    ride = rideshare_fleet_ratios(spark, data_dir).select(F.lit("rideshare").alias("feed"), "*")
+    ride = rideshare_fleet_ratios(spark, data_dir, cleaned=cleaned).select(F.lit("rideshare").alias("feed"), "*")
     return taxi.unionByName(ride)
 
 
-def monthly_fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_fleet_comparison(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Per feed and month: volumes, revenue and ratio-of-sums efficiency figures."""
     parts = []
     for feed in (feeds.TAXI, feeds.RIDESHARE):
-        agg = cleaned_trips(spark, data_dir, feed).groupBy("month").agg(
+        agg = cleaned_trips(spark, data_dir, feed, cleaned=cleaned).groupBy("month").agg(
             F.count(F.lit(1)).alias("_trips"),
             F.sum("total_amount").alias("_amount"),
             F.sum("trip_distance").alias("_miles"),
@@ -121,10 +122,10 @@ def monthly_fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _map_layers(spark: SparkSession, data_dir: str, feed: Feed, layers: dict[str, str]) -> DataFrame:
+def _map_layers(spark: SparkSession, data_dir: str, feed: Feed, layers: dict[str, str], cleaned: Published | None = None) -> DataFrame:
     """Every outlined zone with its metrics and a six-class shade per metric; GeoJSON per layer."""
     # One row per zone: computed once, then shared by the returned table and every layer.
-    metrics = zones.kept_table(zone_metrics(spark, data_dir, feed))
+    metrics = zones.kept_table(zone_metrics(spark, data_dir, feed, cleaned=cleaned))
     first = geometry.distinct_zone_shapes(_shapes(spark, data_dir))
     bound = first.select("LocationID").join(
         metrics.withColumnRenamed("PULocationID", "LocationID"), "LocationID", "left"
@@ -143,17 +144,17 @@ def _map_layers(spark: SparkSession, data_dir: str, feed: Feed, layers: dict[str
     return classed
 
 
-def taxi_zone_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_zone_map_layers(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Taxi trips, earnings and tips bound to every zone outline with six-class shading."""
     layers = {
         "total_trips": "trips_class",
         "proportion_of_total_amount": "earnings_class",
         "proportion_of_tip_amount": "tips_class",
     }
-    return _map_layers(spark, data_dir, feeds.TAXI, layers)
+    return _map_layers(spark, data_dir, feeds.TAXI, layers, cleaned=cleaned)
 
 
-def rideshare_zone_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideshare_zone_map_layers(spark: SparkSession, data_dir: str, cleaned: Published | None = None) -> DataFrame:
     """Rideshare trips, earnings, tips and waiting bound to every zone outline, six classes each."""
     layers = {
         "total_trips": "trips_class",
@@ -161,7 +162,7 @@ def rideshare_zone_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         "proportion_of_tips": "tips_class",
         "avg_waiting_time": "waiting_class",
     }
-    return _map_layers(spark, data_dir, feeds.RIDESHARE, layers)
+    return _map_layers(spark, data_dir, feeds.RIDESHARE, layers, cleaned=cleaned)
 
 
 # ---------------------------------------------------------------------------

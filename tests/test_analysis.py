@@ -93,3 +93,7 @@ def test_curated_sample_is_written_with_its_weather_copy(spark, small_dir):
     cleaned = cleaning.cleaned_trips(spark, small_dir, feeds.TAXI)
     assert sample.exceptAll(cleaned).count() == 0
     assert sample.columns == feeds.TAXI.clean_columns
+    folder = sample.inputFiles()[0].split("/sample/")[0]
+    weather = spark.read.parquet(f"{folder}/sample_with_weather")
+    assert {"temp", "humidity", "precip"} < set(weather.columns)
+    assert 0 < weather.count() <= sample.count()

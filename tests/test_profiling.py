@@ -1,6 +1,7 @@
 import pytest
 from frames import assert_same_rows, run_sql
 
+from ridelens import session
 from ridelens.plans import profiling
 
 JOBS = [
@@ -24,3 +25,12 @@ def test_matches_reference_sql(spark, odd_dir, name):
     job = getattr(profiling, name)
     sql = getattr(profiling, name.upper() + "_SQL")
     assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, sql))
+
+
+@pytest.mark.parametrize("name", ["taxi", "rideshare"])
+def test_profile_reads_the_landing_rows_twice(spark, small_dir, monkeypatch, name):
+    read = []
+    monkeypatch.setattr(profiling, "kept", lambda rows, *args: read.extend(rows.inputFiles()) or session.kept(rows, *args))
+    profile = getattr(profiling, f"{name}_landing_profile")(spark, small_dir)
+    assert len([f for f in read if f"{name}_trips" in f]) == 2
+    assert not [f for f in profile.inputFiles() if f"{name}_trips" in f]
