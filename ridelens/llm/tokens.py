@@ -32,8 +32,9 @@ def byte_characters() -> dict[int, int]:
 class WordEncoder:
     """Encodes texts as the tokenizer does, but each different word only once.
 
-    No token spans a space or a line feed, so a text's ids are its words' ids in order. A bounded
-    number of words is remembered from one batch to the next.
+    No token spans a space or a line feed, so a text's ids are its words' ids in order. At most
+    REMEMBERED words are remembered from one batch to the next, in two halves: when the newer half is
+    full, it becomes the older one, and of that only words that occur again are kept.
     """
 
     def __init__(self, path: str):
@@ -41,9 +42,14 @@ class WordEncoder:
         self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids if m else [] for m in ("", ".", ",")}
         self.characters = byte_characters()
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def word(self, word: str) -> list[int]:
         ids = self.known.get(word)
+        if ids is None:
+            ids = self.older.get(word)
+            if ids is not None:
+                self.known[word] = ids
         if ids is None:
             plain = PLAIN.fullmatch(word)
             if plain is None:
@@ -60,8 +66,8 @@ class WordEncoder:
         """All ids of the texts one after the other, each text closed by ``end``, and their number per text."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
         each = [self.word(w) for w in coded.dictionary.to_pylist()] + [[end]]
         sizes = np.fromiter(map(len, each), np.int64, len(each))
         flat = np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum()))
@@ -75,10 +81,10 @@ class WordEncoder:
         return flat[source], np.diff(ends, prepend=0)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about SLICE_BYTES of text, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``size`` bytes of text, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.astype(np.int64)) // size)) + 1
     for begin, end in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
         if end > begin:
             yield batch.slice(begin, end - begin)
