@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.common import components, partitions, perhaps_among, read_table, runs, written
 from ridelens.llm.near_vectors import lowest_reachable
-from ridelens.llm.shingles import mixed, shingle_sets
+from ridelens.llm.shingles import HASHED_BYTES, mixed, shingle_sets
 from ridelens.llm.tokens import slices
 
 U = np.uint64
@@ -128,14 +128,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
         return int(mixed(np.add.reduce(mixed(grams), keepdims=True) + U(len(grams)))[0].astype(np.int64))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(slices(b, "text") for b in batches):
+        for batch in chain.from_iterable(slices(b, "text", HASHED_BYTES) for b in batches):
             found = [(len(grams), digest_of(grams)) for grams in shingle_sets(batch["text"], words)]
             counts, digests = (pa.array(x, pa.int64()) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, digests], names=["doc_id", "n_shingles", "digest"])
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in chain.from_iterable(slices(b, "text") for b in batches):
+        for batch in chain.from_iterable(slices(b, "text", HASHED_BYTES) for b in batches):
             docs, keys = [], [np.zeros(0, U)]
             for doc, grams in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
                 digest = digest_of(grams)
@@ -166,7 +166,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     keyed = docs.mapInArrow(key, "doc_id long, cell long")
-    met = keyed.repartition(partitions(spark), "cell").sortWithinPartitions("cell").mapInArrow(gather, "a long, b long")
+    # With its smallest document at the head of every cell, a large group meets around few heads.
+    met = keyed.repartition(partitions(spark), "cell").sortWithinPartitions("cell", "doc_id").mapInArrow(gather, "a long, b long")
     met = written(met.distinct(), "shingle-meetings")
     first_of = named.where("first is not null").select(F.col("doc_id").alias("_id"), F.col("first").alias("_first")).distinct()
     for side in ("a", "b"):
@@ -179,7 +180,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     texts = perhaps_among(docs, placed).where("_perhaps").drop("_perhaps").join(placed, "doc_id")
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(slices(b, "text") for b in batches):
+        for batch in chain.from_iterable(slices(b, "text", HASHED_BYTES) for b in batches):
             sets = [grams.view(np.int64) for grams in shingle_sets(batch["text"], words)]
             bounds = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets)))

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 U = np.uint64
+#: Bytes of text whose n-grams are hashed at a time; the arrays in between take about thirty times as much.
+HASHED_BYTES = 1_000_000
 RNG = np.random.default_rng(20240229)
 LETTERS = RNG.integers(0, 2**64, 256, dtype=U)
 LETTERS[65:91] = LETTERS[97:123]
