@@ -28,15 +28,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group whose five-word n-grams are four fifths alike."""
-    groups = similar_documents(docs, words=5, percent=80)
+    """One document of each group whose five-word n-grams are four fifths alike.
+
+    Rows are told apart by a hash of id and text, so different texts with the same id are documents of their own.
+    """
+    keyed = docs.withColumns({"_own_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+    groups = similar_documents(keyed, words=5, percent=80)
     copies = F.count("*").over(Window.partitionBy("doc_id"))
     grouped = groups.withColumn("_rows", copies).where("doc_id <> component_id or _rows > 1")
     others = written(grouped.select("doc_id", "component_id").distinct(), "near-duplicates")
-    marked = perhaps_among(docs, others)
+    marked = perhaps_among(keyed, others)
     checked = marked.where("_perhaps").join(others, "doc_id", "left").where("component_id is null or component_id = doc_id")
-    single = checked.dropDuplicates(["doc_id"]).select(*docs.columns)
-    return marked.where("not _perhaps").select(*docs.columns).union(single)
+    single = checked.dropDuplicates(["doc_id", "_own_id"])
+    columns = [F.col("_own_id").alias("doc_id") if c == "doc_id" else c for c in docs.columns]
+    return marked.where("not _perhaps").select(*columns).union(single.select(*columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
