@@ -8,7 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.common import components, partitions, perhaps_among, read_table, runs, written
@@ -172,6 +172,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     first_of = named.where("first is not null").select(F.col("doc_id").alias("_id"), F.col("first").alias("_first")).distinct()
     for side in ("a", "b"):
         met = met.join(first_of, F.col(side) == F.col("_id")).withColumn(side, F.col("_first")).drop("_id", "_first")
+    # A document of a large group meets many heads. Tying each of them, and the document, to the lowest one
+    # keeps the family together with far fewer links. A document has no more heads than keys.
+    low = F.min("b").over(Window.partitionBy("a"))
+    tied = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
+    met = met.withColumn("low", low).select(F.inline(tied)).where("a <> b").distinct()
     families = written(components(met, "shingle-families"), "shingle-families")
 
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks"))
