@@ -28,32 +28,36 @@ ENCLOSING = {"ul", "ol", "dl", "table", "article", "body", "main", "section", "d
 #: Words in a class or id that mark what isn't the article.
 UNWANTED = frozenset(
     "ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo promoted "
-    "promotion related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo "
+    "promoted promotion related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+)
+#: Words that can stand beside them in a name without giving it another meaning.
+NEUTRAL = frozenset(
+    "area articles bar block body bottom box btn button buttons container content form global group icons inline inner item items left "
+    "link links list main media outer page panel posts primary right row secondary section site slot stories thread top unit wrap wrapper".split()
 )
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar toolbar".split())
+ARTICLES = ("article", "main")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "marked", "kind", "article", "score", "chars", "linked", "children")
+    """An open element; ``above`` is the block around it, ``article`` and ``outermost`` the articles it lies in."""
+
+    __slots__ = ("tag", "parent", "above", "skipped", "marked", "doubted", "article", "outermost", "out", "kept", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, marked: bool = False, kind: str = ""):
-        self.tag, self.parent, self.skipped, self.marked, self.kind = tag, parent, skipped, marked, kind
-        self.article = tag in ("article", "main") or (parent is not None and parent.article)
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, marked: bool = False, doubted: bool = False):
+        self.tag, self.parent, self.skipped, self.marked, self.doubted = tag, parent, skipped, marked, doubted
+        self.above = parent if parent is None or parent.tag in BLOCKS else parent.above
+        around = (parent.article, parent.outermost) if parent else (None, None)
+        self.article, self.outermost = (self, around[1] or self) if tag in ARTICLES else around
+        self.out = self.kept = False
         self.score, self.chars, self.linked = 0.0, 0, 0
-        self.children: list[Element] = []
-        if parent is not None and tag in BLOCKS:
-            parent.children.append(self)
 
     def merit(self) -> float:
         return self.score * (1 - self.linked / self.chars) if self.chars else 0.0
 
-    def upwards(self) -> list[Element]:
-        nodes, node = [self], self.parent
-        while node is not None:
-            nodes.append(node)
-            node = node.parent
-        return nodes
+    def mostly_links(self) -> bool:
+        return 2 * self.linked > self.chars
 
 
 def hidden(tag: str, named: dict[str, str], inside_article: bool) -> bool:
@@ -63,12 +67,18 @@ def hidden(tag: str, named: dict[str, str], inside_article: bool) -> bool:
     return "hidden" in named or named.get("aria-hidden") == "true" or bool(re.search(r"display\s*:\s*none", named.get("style", "")))
 
 
-def unwanted(tag: str, named: dict[str, str], inside_article: bool) -> bool:
-    """Whether an element seems not to belong to the article; one around the article can seem so too."""
+def unwanted(tag: str, named: dict[str, str], inside_article: bool) -> tuple[bool, bool]:
+    """Whether an element is named after something else than the article, and whether its name at least hints at it.
+
+    "related-posts" says what it holds; "related-work" only hints and may well be a part of the article.
+    """
     if tag == "form" or named.get("role") in ROLES:
-        return True
-    words = set(re.findall(r"[a-z]+", f"{named.get('class', '')} {named.get('id', '')}"))
-    return ("header" in words and not inside_article) or (tag not in ("html", "body", "article", "main") and bool(words & UNWANTED))
+        return True, True
+    if tag in ("html", "body", *ARTICLES):
+        return False, False
+    words = UNWANTED if inside_article else UNWANTED | {"header"}
+    names = [set(re.findall(r"[a-z]+", name)) for name in f"{named.get('class', '')} {named.get('id', '')}".split()]
+    return any(name & words and name <= words | NEUTRAL for name in names), any(name & words for name in names)
 
 
 class Page(HTMLParser):
@@ -77,6 +87,7 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.elements = [self.root]
         self.links = self.linked = 0
         self.text: list[str] = []
         self.blocks: list[tuple[Element, str, int]] = []
@@ -93,10 +104,13 @@ class Page(HTMLParser):
             self.text.append(" ")
         if tag not in VOID:
             named = {k: (v or "").lower() for k, v in attrs}
-            skipped = self.at.skipped or hidden(tag, named, self.at.article)
-            marked = not skipped and unwanted(tag, named, self.at.article)
+            inside = self.at.article is not None
+            skipped = self.at.skipped or hidden(tag, named, inside)
+            marked, doubted = unwanted(tag, named, inside)
             # Only blocks can be wrappers of an article.
-            self.at = Element(tag, self.at, skipped or (marked and tag not in BLOCKS), marked, named.get("class", ""))
+            self.at = Element(tag, self.at, skipped or (marked and tag not in BLOCKS), marked, doubted and not inside)
+            if tag in BLOCKS:
+                self.elements.append(self.at)
             self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,54 +145,53 @@ class Page(HTMLParser):
         self.text, self.linked = [], 0
         if not text:
             return
-        owner = next((x for x in self.at.upwards() if x.tag in BLOCKS), self.root)
-        self.blocks.append((owner, text, linked))
+        self.blocks.append((self.at if self.at.tag in BLOCKS else self.at.above, text, linked))
 
 
 def points(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
-def wanted(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
-    """The blocks outside of marked elements.
+def leave_out_marked(page: Page) -> None:
+    """Set ``out`` on the elements that are marked or lie in a marked one.
 
     Marks don't count on what encloses the article or main element or, on pages without one, most of
-    the text by points. Of several articles, those inside the fewest marked elements decide.
+    the text by points. Of several articles, those inside the fewest marked elements decide. Names
+    that only hint at something else count outside of articles, on pages that have one.
     """
-    marks = [[x for x in owner.upwards() if x.marked] for owner, *_ in blocks]
-    if not any(marks):
-        return blocks
-    around, held, total = [], Counter(), 0.0
-    for (owner, text, _), marked in zip(blocks, marks, strict=True):
-        articles = [x for x in owner.upwards() if x.tag in ("article", "main")]
-        if articles:
-            around.append([x for x in articles[-1].upwards() if x.marked])
-        total += points(text)
-        for node in marked:
-            held[node] += points(text)
-    if around:
-        fewest = min(map(len, around))
-        wrappers = {x for nodes in around if len(nodes) == fewest for x in nodes}
+    articles = {owner.outermost: 0 for owner, *_ in page.blocks if owner.outermost}
+    for element in page.elements:
+        element.marked |= element.doubted and bool(articles)
+    wrappers = set()
+    if articles:
+        depth: dict[Element | None, int] = {None: 0}
+        for element in page.elements:
+            depth[element] = depth[element.above] + element.marked
+        fewest = min(depth[x] for x in articles)
+        for node in (x for x in articles if depth[x] == fewest):
+            while node is not None and node not in wrappers:
+                wrappers.add(node)
+                node = node.above
     else:
-        wrappers = {x for x, score in held.items() if score > total / 2}
-    return [block for block, marked in zip(blocks, marks, strict=True) if wrappers.issuperset(marked)]
-
-
-def score(blocks: list[tuple[Element, str, int]]) -> None:
-    """Give each block's points, length and linked length to the elements around it."""
+        held = Counter()
+        for owner, text, _ in page.blocks:
+            held[owner] += points(text)
+        for element in reversed(page.elements[1:]):
+            held[element.above] += held[element]
+        wrappers = {x for x, sum_of_points in held.items() if sum_of_points > held[page.root] / 2}
+    for element in page.elements:
+        element.out = (element.above is not None and element.above.out) or (element.marked and element not in wrappers)
+
+
+def score(page: Page, blocks: list[tuple[Element, str, int]]) -> None:
+    """Give each block's points to the elements around it, half as many with each step outwards, and add up lengths."""
     for owner, text, linked in blocks:
-        start = owner.parent if owner.tag in PARAGRAPHS and owner.parent else owner
         owner.chars, owner.linked = owner.chars + len(text), owner.linked + linked
-        for distance, node in enumerate(x for x in start.upwards() if x.tag in BLOCKS):
-            node.score += points(text) / (distance + 1)
-            if node is not owner:
-                node.chars, node.linked = node.chars + len(text), node.linked + linked
-
-
-def same_text(node: Element, best: Element) -> bool:
-    """Whether a sibling of the best element is another section of its text, however short."""
-    alike = node.tag == best.tag and (node.tag == "section" or node.kind == best.kind)
-    return alike and node.chars > 0 and node.linked <= node.chars / 4
+        (owner.above if owner.tag in PARAGRAPHS and owner.above else owner).score += points(text)
+    for element in reversed(page.elements[1:]):
+        above = element.above
+        above.score += element.score / 2
+        above.chars, above.linked = above.chars + element.chars, above.linked + element.linked
 
 
 def main_text(html: str | None) -> str:
@@ -187,23 +200,26 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    blocks = wanted(page.blocks)
-    score(blocks)
-    scored = {node for owner, *_ in blocks for node in owner.upwards() if node.score > 0}
-    if not scored:
+    leave_out_marked(page)
+    blocks = [block for block in page.blocks if not block[0].out]
+    score(page, blocks)
+    best = max(page.elements, key=Element.merit)
+    if not blocks or (best.merit() == 0 and page.root.chars == page.root.linked):
         return ""
-    order = {node: k for k, (owner, *_) in enumerate(reversed(blocks)) for node in owner.upwards()}
-    best = max(scored, key=lambda node: (node.merit(), order[node]))
-    article = next((x for x in best.upwards() if x.tag in ("article", "main")), None)
-    best = article or best
-    while not article and best.parent and best.parent.chars == best.chars:
-        best = best.parent
-    kept = {best}
-    for node in best.parent.children if best.parent else ():
-        plain = node.tag in PARAGRAPHS and node.chars and node.linked <= node.chars / 4
-        if (not article and (plain or same_text(node, best))) or node.merit() >= 0.2 * best.merit() > 0:
-            kept.add(node)
-    return "\n".join(text for owner, text, _ in blocks if any(node in kept for node in owner.upwards()))
+    around, node = set(), (best.article or best).above
+    while node is not None:
+        around.add(node)
+        node = node.above
+    (best.article or best).kept = True
+    beside = best.outermost.above if best.outermost else None
+    for element in page.elements:
+        if element.above is not None and element.above.kept:
+            element.kept = True
+        elif element.above in around and element not in around and not element.mostly_links():
+            inside = element.outermost is best.outermost
+            element.kept |= inside or (element.above is beside and (element.tag in ARTICLES or element.merit() >= best.merit() / 5))
+    loose = {x for x in around if x.outermost is best.outermost}
+    return "\n".join(text for owner, text, linked in blocks if owner.kept or (owner in loose and 2 * linked <= len(text)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -211,10 +227,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Paragraphs give points for length and commas to the elements around them, nearer ones getting
     more, and an element loses its share of linked text. The best element, or the article around
-    it, is kept with siblings that score well or are sections of the same text. Menus, headers,
-    footers, sidebars, notices, adverts, forms, comments and scripts give no text, but a form or an
-    element named after them that encloses the article does. White space in a block becomes one space and
-    blocks are joined by a line feed.
+    it, is kept with all that stands beside it and beside the elements around it, unless that is
+    mostly links; what lies outside of an article must score well or be an article too. Menus,
+    headers, footers, sidebars, notices, adverts, forms, comments and scripts give no text, but a
+    form or an element named after them that encloses the article does. White space in a block
+    becomes one space and blocks are joined by a line feed. The work grows in step with the page,
+    however deeply its elements are nested.
 
     A null, empty or textless html gives an empty text; broken markup is read as far as it goes.
     Rows are independent, so repeated rows stay; other columns are kept and one named text is

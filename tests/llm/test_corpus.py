@@ -286,3 +286,28 @@ def test_short_sections_stay_beside_long_ones():
     long = "Many words, and more, and more, of one long section. " * 20
     page = f"<body><nav>Menu</nav><div><section><div><p>{long}</p><p>{long}</p></div></section><section><p>Short end.</p></section></div>"
     assert html.main_text(page).split("\n") == [long.strip(), long.strip(), "Short end."]
+
+
+LONG = ("Many words, and more, and more, of one long text. " * 20).strip()
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (
+            f"<body><div><p>Short lead.</p></div><div><p>{LONG}</p></div><div><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div>",
+            ["Short lead.", LONG],
+        ),
+        (
+            f"<body><article><p>{LONG}</p><div class=related-work><p>Prior work.</p></div><div class='wide social-history'><p>Smoker.</p></div>"
+            "<div class=related-posts><p>More</p></div><div id=share-buttons><p>Send</p></div></article>",
+            [LONG, "Prior work.", "Smoker."],
+        ),
+        (f"<body><main><p>Lead.</p><article><p>{LONG}</p></article></main><div class=global-promo><p>{LONG}</p></div>", ["Lead.", LONG]),
+        (f"<body><div><article><p>{LONG}</p></article><article><p>Brief.</p></article></div>", [LONG, "Brief."]),
+        ("<a href=x>only a link</a>", [""]),
+        ("<body>" + "<div><p>Deep, deeper.</p>" * 5000, ["Deep, deeper."] * 5000),
+    ],
+)
+def test_no_part_of_an_article_is_dropped(page, text):
+    assert html.main_text(page).split("\n") == text
