@@ -20,10 +20,17 @@ ROLE_ESCAPE = (r"\|(\\*)>", r"|\\\1>")
 ROLE_UNESCAPE = re.compile(r"\|\\(\\*)>")
 LEARNED = "assistant"
 FORMATTED = "conv_id long, formatted string, learned array<struct<start:long,end:long>>"
-BATCH_TURNS = 4096
+#: Bytes of text to assemble at a time, unless one conversation is longer.
+ASSEMBLED = 4 << 20
 
 
-def assemble(conv: np.ndarray, roles: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+def first_turns(conv: pa.Array) -> np.ndarray:
+    """Where runs of equal ids, null among them, begin."""
+    values = np.stack([pc.is_valid(conv).to_numpy(zero_copy_only=False), pc.fill_null(conv, 0).to_numpy()])
+    return np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))
+
+
+def assemble(conv: pa.Array, roles: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """One formatted string per run of equal ``conv``.
 
     The lengths of all segments give their places in one buffer, which is filled by scattering the
@@ -46,14 +53,14 @@ def assemble(conv: np.ndarray, roles: pa.Array, texts: pa.Array) -> pa.RecordBat
         place = np.arange(len(shift))
         take = place + np.repeat(source - np.cumsum(lengths[:, k]) + lengths[:, k], lengths[:, k])
         out[place + shift] = np.frombuffer(data or b"", dtype=np.uint8)[take]
-    first = np.flatnonzero(np.diff(conv, prepend=conv[0] - 1))
+    first = first_turns(conv)
     bounds = np.append(starts[first, 0], len(out))
     formatted = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(out)])
     learned = np.flatnonzero(pc.equal(roles, LEARNED).to_numpy(zero_copy_only=False))
     base = np.repeat(bounds[:-1], np.diff(np.append(first, turns)))[learned]
     spans = pa.StructArray.from_arrays([pa.array(starts[learned, 3] - base), pa.array(ends[learned, 3] - base)], names=["start", "end"])
     masks = pa.ListArray.from_arrays(pa.array(np.searchsorted(learned, np.append(first, turns)).astype(np.int32)), spans)
-    return pa.RecordBatch.from_arrays([pa.array(conv[first]), formatted.cast(pa.string()), masks], names=["conv_id", "formatted", "learned"])
+    return pa.RecordBatch.from_arrays([conv.take(pa.array(first)), formatted.cast(pa.string()), masks], names=["conv_id", "formatted", "learned"])
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     assistant's texts.
 
     Rows are ordered by turn, nulls first, and those with equal turns by role and text; repeated
-    rows are repeated turns. A null role or text is an empty one. An empty table gives no rows and
+    rows are repeated turns. Turns with a null conv_id form one conversation. A null role or text is an empty one. An empty table gives no rows and
     other columns are ignored. A conversation is one value, so it must fit into a task's memory.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -75,22 +82,25 @@ def format_chats(turns: DataFrame) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            conv = batch["conv_id"].to_numpy()
-            if waiting and conv[0] != waiting[0]["conv_id"][-1].as_py():
-                yield joined(waiting)
+            if waiting and batch["conv_id"][0].as_py() != waiting[0]["conv_id"][-1].as_py():
+                yield from joined(waiting)
                 waiting = []
-            last = int(np.searchsorted(conv, conv[-1]))
+            last = int(first_turns(batch["conv_id"])[-1])
             if last:
-                yield joined([*waiting, batch.slice(0, last)])
+                yield from joined([*waiting, batch.slice(0, last)])
                 waiting = []
             waiting.append(batch.slice(last))
         if waiting:
-            yield joined(waiting)
-
-    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(parts).combine_chunks()
-        role, text = (pa.concat_arrays(table[x].chunks) for x in ("role", "text"))
-        return assemble(table["conv_id"].to_numpy(), role, text)
+            yield from joined(waiting)
+
+    def joined(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = pa.concat_batches(parts)
+        first = first_turns(turns["conv_id"])
+        before = np.cumsum(pc.binary_length(turns["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)[first]
+        cuts = [*first[np.flatnonzero(np.diff(before // ASSEMBLED, prepend=-1))].tolist(), len(turns)]
+        for begin, end in zip(cuts, cuts[1:], strict=False):
+            part = turns.slice(begin, end - begin)
+            yield assemble(part["conv_id"], part["role"], part["text"])
 
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.mapInArrow(chats, FORMATTED)

@@ -51,6 +51,12 @@ def perhaps_among(df: DataFrame, ids: DataFrame) -> DataFrame:
     return found.withColumn("_perhaps", perhaps).drop("_word", "_bit", "_bits")
 
 
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with its columns but ``used`` under names that no helper column has, and how to select all back."""
+    names = [c if c in used else f"other column {k}" for k, c in enumerate(df.columns)]
+    return df.toDF(*names), [F.col(name).alias(c) for name, c in zip(names, df.columns, strict=True)]
+
+
 def running_total(df: DataFrame, value: str, group: Sequence[str], order: Sequence[str], rows: int, into: str) -> DataFrame:
     """Add ``into``: the sum of ``value`` over the rows of the same group that come before this one.
 

@@ -119,7 +119,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
 
     Returns one row per row of ``docs``: doc_id, n_shingles and component_id, the smallest doc_id
     reachable by links. Null texts and texts without words link with nothing; rows with equal ids
-    share their links; an empty table gives no rows; other columns are ignored.
+    share their links; one with a null id belongs to the documents with the same set, if any, and has
+    a null component_id otherwise; an empty table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -165,7 +166,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
             pairs = np.unique(np.stack([doc, head], axis=1)[doc != head], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    keyed = docs.mapInArrow(key, "doc_id long, cell long")
+    keyed = docs.where("doc_id is not null").mapInArrow(key, "doc_id long, cell long")
     # With its smallest document at the head of every cell, a large group meets around few heads.
     met = keyed.repartition(partitions(spark), "cell").sortWithinPartitions("cell", "doc_id").mapInArrow(gather, "a long, b long")
     met = written(met.distinct(), "shingle-meetings")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import WORD, permuted, read_table, running_total, written
+from ridelens.llm.common import WORD, permuted, read_table, running_total, set_aside, written
 
 EVERY_ROW = (Window.unboundedPreceding, Window.unboundedFollowing)
 CHUNK = 4096
@@ -154,6 +154,7 @@ def mixed_text(docs: DataFrame, spans: DataFrame) -> DataFrame:
     A document taken whole keeps its text to the letter; of others the taken stretches follow
     each other in order. Documents of which nothing was taken are left out.
     """
+    docs, columns = set_aside(docs, "doc_id", "text", "source")
     digest = F.xxhash64("text", "source")
     numbered = docs.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(digest)))
     taken = (
@@ -168,7 +169,7 @@ def mixed_text(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
     joined = numbered.join(taken, (F.col("doc_id") == F.col("_id")) & (F.col("_copy") == F.col("_of")))
     cut = joined.withColumn("_words", F.when(~F.col("_whole"), words))
-    return cut.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(picked)).select(*docs.columns)
+    return cut.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(picked)).select(*columns)
 
 
 def words_taken(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, nearest: int = 16, sha
                 lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * near, order.ravel().astype(np.int32))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "pivots"])
 
-    described = alike.mapInArrow(describe, "vec_id long, copies long, embedding array<float>, pivots array<int>")
+    kind = alike.schema["embedding"].dataType.simpleString()
+    described = alike.mapInArrow(describe, f"vec_id long, copies long, embedding {kind}, pivots array<int>")
     listed = written(described, "vector-pivots").withColumn("pivot", F.explode("pivots"))
     lengths = listed.groupBy("pivot").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks"))
     block = F.pmod(F.xxhash64("vec_id"), F.col("_blocks")).cast("int")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import read_table, running_total, written
+from ridelens.llm.common import read_table, running_total, set_aside, written
 from ridelens.llm.tokens import token_pieces
 
 SEQUENCE = 4096
@@ -84,10 +84,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE, grid: int = 16) -> DataFra
     Lengths count in steps of ``grid``, rounded up, so at most capacity / grid counts reach the
     driver, where they become cutting patterns. The pieces of each length class are ranked, and a
     pattern takes the next ranks of its classes. Pieces of a sequence lie side by side from
-    offset 0. Every length must be from 1 to ``capacity``; other columns are kept, repeated rows
-    are packed one by one, and no pieces give no sequences.
+    offset 0. Every length must be from 1 to ``capacity``; other columns are kept, but for
+    those named sequence_id and offset, repeated rows are packed one by one, and no pieces give no
+    sequences.
     """
     spark = pieces.sparkSession
+    pieces, columns = set_aside(pieces.drop("sequence_id", "offset"), "doc_id", "start", "length")
     classed = pieces.withColumn("_class", F.ceil(F.col("length") / grid).cast("int"))
     counts = sorted(classed.groupBy("_class").count().collect())
     runs, sequence = [], 0
@@ -106,7 +108,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE, grid: int = 16) -> DataFra
     placed = placed.withColumn("sequence_id", F.col("_first") + F.floor((F.col("_rank") - F.col("_from")) / F.col("_each")))
     before = Window.partitionBy("sequence_id").orderBy(F.desc("_class"), "_rank").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
-    return placed.select(*pieces.columns, "sequence_id", offset)
+    return placed.select(*columns, "sequence_id", offset)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -8,7 +8,22 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import partitions, permuted, read_table
+from ridelens.llm.common import partitions, permuted, read_table, set_aside
+
+
+def hypergeometric(left: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``n`` rows go to each shard if all places ``left`` are equally likely.
+
+    Every place is first taken with the same probability. That gives a uniform choice of about n
+    places, from which the few too many are taken back, or to which the missing ones are added, at
+    random. This is exact for counts of any size.
+    """
+    taken = rng.binomial(left, n / max(1, int(left.sum())))
+    over = int(taken.sum()) - n
+    pool = taken if over > 0 else left - taken
+    places = rng.choice(int(pool.sum()), abs(over), replace=False, shuffle=False) if over else np.zeros(0, np.int64)
+    moved = np.bincount(np.searchsorted(np.cumsum(pool), places, side="right"), minlength=len(left))
+    return taken - np.sign(over) * moved
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -23,7 +38,7 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> tuple[np.nd
     left, rng = sizes.copy(), np.random.default_rng(seed)
     sent = np.zeros((len(rows), shards), dtype=np.int64)
     for k, n in enumerate(rows):
-        sent[k] = rng.multivariate_hypergeometric(left, n, method="marginals")
+        sent[k] = hypergeometric(left, n, rng)
         left -= sent[k]
     return sent, sizes
 
@@ -41,7 +56,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 0, file_r
     table stays empty. Other columns are kept; columns named shard and slot are replaced.
     """
     spark = docs.sparkSession
-    docs = docs.drop("shard", "slot")
+    docs, columns = set_aside(docs.drop("shard", "slot"), "doc_id", "text")
     bucket = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(1, math.isqrt(docs.count()))))
     counted = sorted(docs.groupBy(bucket.alias("bucket")).count().collect())
     sent, sizes = communication_matrix([n for _, n in counted], shards, seed)
@@ -61,7 +76,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 0, file_r
         .withColumn("_place", F.col("_rank") + F.element_at("_offsets", F.col("shard") + 1))
     )
     slot = permuted(F.col("_place"), F.col("_size"), [F.col("shard"), F.lit(seed)])
-    placed = placed.withColumn("slot", slot).select(*docs.columns, "shard", "slot")
+    placed = placed.withColumn("slot", slot).select(*columns, "shard", "slot")
     return placed.repartition(partitions(spark), "shard", F.floor(F.col("slot") / file_rows))
 
 

@@ -72,6 +72,27 @@ def test_shards_are_exact_and_gapless(spark, odd, none):
     assert sharding.shuffle_into_shards(none).count() == 0
 
 
+def test_shares_of_ten_billion_rows_follow_the_law():
+    rows = [10**8] * 99 + [10**8 + 5]
+    sent, sizes = sharding.communication_matrix(rows, 7, seed=1)
+    assert sent.sum(axis=1).tolist() == rows and sent.sum(axis=0).tolist() == sizes.tolist() and (sent >= 0).all()
+    rng = np.random.default_rng(2)
+    left = np.array([6, 3, 0, 1])
+    draws = np.array([sharding.hypergeometric(left, 4, rng) for _ in range(20_000)])
+    assert (draws.sum(axis=1) == 4).all() and (draws <= left).all()
+    assert draws.mean(axis=0) == pytest.approx([2.4, 1.2, 0, 0.4], abs=0.03)
+    assert draws[:, 0].var() == pytest.approx(4 * 0.6 * 0.4 * 6 / 9, abs=0.03)
+
+
+def test_columns_named_like_helpers_keep_their_values(spark):
+    helpers = ["_rank", "_size", "_place", "_words", "_copy", "_class", "_whole", "_id"]
+    docs = spark.range(40).selectExpr("id as doc_id", "concat('word ', id) as text", "'s' as source", *(f"id * 3 as {x}" for x in helpers))
+    pieces = docs.selectExpr("*", "0L as start", "1 + doc_id % 9 as length")
+    for out in (sharding.shuffle_into_shards(docs, 3), mixing.mixed_text(docs, mixing.mix(docs, share=1.0)), packing.pack(pieces, 64)):
+        rows = out.collect()
+        assert len(rows) >= 20 and all(row[x] == 3 * row.doc_id for row in rows for x in helpers)
+
+
 def test_pieces_hold_the_tokenizers_ids(odd, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack(tokens.token_pieces(odd, path, 256), 256)
@@ -119,9 +140,13 @@ def test_chats_read_back(spark):
         (2, None, None, "<"),
         (2, None, None, "<"),
         (3, 1, "assistant", ""),
+        (None, 1, "user", "whose?"),
+        (None, 2, "assistant", "nobody's"),
+        (0, 1, "assistant", "zero"),
     ]
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     found = {row.conv_id: row for row in chat.format_chats(rows).collect()}
+    assert set(found) == {conv for conv, *_ in turns}
     for conv, row in found.items():
         said = [(role or "", text or "") for c, _, role, text in turns if c == conv]
         assert chat.read_chat(row.formatted) == said
@@ -152,6 +177,8 @@ def test_near_vectors_match_brute_force(points):
         assert np.mean(right) >= 0.98
         assert all(found[k].n_links == 0 and found[k].kept for k in range(900, 904))
     assert near_vectors.link_vectors(rows.limit(0)).count() == 0
+    doubles = rows.selectExpr("vec_id", "cast(embedding as array<double>) as embedding")
+    assert {row.vec_id: row.component_id for row in near_vectors.link_vectors(doubles).collect()}.keys() == found.keys()
 
 
 def test_neighbours_match_brute_force(points):
@@ -213,6 +240,12 @@ def test_similar_documents_match_brute_force(spark, odd, none, n, percent):
     assert jaccard.similar_documents(none).count() == 0
 
 
+def test_similar_documents_without_id_follow_their_copies(spark):
+    rows = [(None, "a b c d", "", ""), (7, "A b c d", "", ""), (None, "e f g h", "", ""), (8, "i j k l", "", "")]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, DOCS), 3, 90).collect()
+    assert Counter((row.doc_id, row.component_id) for row in found) == Counter([(None, 7), (7, 7), (None, None), (8, 8)])
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_probabilities_after_each_past_sum_to_one(spark, odd, none, order):
     training = spark.createDataFrame([(1, "a b a b c", "", ""), (2, "B a c", "", ""), (3, "c c c a", "", "")], DOCS)
