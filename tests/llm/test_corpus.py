@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridelens.llm import chat, html, jaccard, katz, mixing, near_vectors, neighbours, packing, sharding, tokens, toxicity
@@ -246,21 +247,66 @@ def test_similar_documents_without_id_follow_their_copies(spark):
     assert Counter((row.doc_id, row.component_id) for row in found) == Counter([(None, 7), (7, 7), (None, None), (8, 8)])
 
 
+class PlainKatz:
+    """The same model by its definition: dictionaries of n-grams, padded with ends, and one recursive function."""
+
+    def __init__(self, texts, order):
+        self.order = order
+        self.counts = [Counter() for _ in range(order + 1)]
+        for tokens in texts:
+            padded = [""] * (order - 1) + tokens
+            for k in range(1, order + 1):
+                self.counts[k].update(tuple(padded[i - k + 1 : i + 1]) for i in range(order - 1, len(padded)))
+        self.factors = [katz.discounts([list(c.values()).count(r) for r in range(1, 7)]) for c in self.counts]
+
+    def probability(self, past, word):
+        k = len(past) + 1
+        counts = self.counts[k]
+        if k == 1:
+            return (counts[(word,)] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))
+        after = {gram[-1]: n for gram, n in counts.items() if gram[:-1] == past}
+        share = {w: self.factors[k][min(n, 6)] * n / (sum(after.values()) + 1) for w, n in after.items()}
+        if word in share:
+            return share[word]
+        weight = (1 - sum(share.values())) / (1 - sum(self.probability(past[1:], w) for w in share))
+        return weight * self.probability(past[1:], word)
+
+    def score(self, tokens):
+        padded = [""] * (self.order - 1) + tokens
+        return sum(np.log10(self.probability(tuple(padded[i : i + self.order - 1]), w)) for i, w in enumerate(tokens))
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_probabilities_after_each_past_sum_to_one(spark, odd, none, order):
-    training = spark.createDataFrame([(1, "a b a b c", "", ""), (2, "B a c", "", ""), (3, "c c c a", "", "")], DOCS)
-    model = katz.KatzModel(training, order)
-    pasts = ["", "a", "b", "a b", "c c", "b c"]
-    probes = [(k, f"{past} {word}", "", "") for k, (past, word) in enumerate((p, w) for p in pasts for w in ("a", "b", "c", "new", ""))]
-    found = defaultdict(dict)
-    for row in model.probability(katz.gram_rows(spark.createDataFrame(probes, DOCS), order), order).collect():
-        found[row[f"past_{order}"] if order > 1 else 0][row.gram_1] = row.p
-    complete = [sum(p.values()) for p in found.values() if len(p) == 5]
-    assert complete and complete == pytest.approx([1.0] * len(complete))
-    scores = {row.doc_id: row for row in model.score(odd).collect()}
+def test_scores_are_those_of_the_model_by_definition(spark, odd, none, order, monkeypatch):
+    rng = np.random.default_rng(order)
+    texts = [" ".join(rng.choice(list("abCdefgh"), rng.integers(0, 30), p=np.arange(1, 9) / 36)) for _ in range(60)]
+    texts += ["", "new a b", "a new new b", "  "]
+    tokens = [[*text.lower().split(), ""] for text in texts]
+    learn = [k % 3 != 1 and k < 61 for k in range(len(texts))]
+    plain = PlainKatz([t for t, known in zip(tokens, learn, strict=True) if known], order)
+    words = [*(gram[0] for gram in plain.counts[1]), "new"]
+    for past in [(), ("a",), ("",), ("", ""), ("b", "a"), ("new", "a")]:
+        if len(past) < order:
+            assert sum(plain.probability(past, w) for w in words) == pytest.approx(1)
+    docs = spark.createDataFrame([(k, *row, "extra") for k, row in enumerate(zip(texts, learn, strict=True))], "doc_id long, text string, learn boolean, past string")
+    known = {gram[0] for gram in plain.counts[1]}
+    for size in (katz.BLOCK_TOKENS, 50):
+        monkeypatch.setattr(katz, "BLOCK_TOKENS", size)
+        found = {row.doc_id: row for row in katz.score_texts(docs, order).collect()}
+        assert len(found) == len(texts)
+        for k, t in enumerate(tokens):
+            assert (found[k].n_tokens, found[k].n_known, found[k].train_tokens) == (len(t), sum(w in known for w in t), plain.counts[1].total())
+            assert found[k].score == pytest.approx(plain.score(t))
+            assert found[k].base_score == pytest.approx(sum(np.log10(plain.probability((), w)) for w in t))
+
+
+def test_scores_of_odd_texts(spark, odd, none):
+    scores = {row.doc_id: row for row in katz.score_texts(odd.withColumn("learn", F.col("doc_id") < 6)).collect()}
     assert scores[1].n_tokens == 1 and scores[1].score == scores[2].score == scores[6].score
-    assert model.score(none).count() == 0
-    assert katz.KatzModel(none, order).score(odd).count() == 7
+    assert scores[4].n_tokens == 14 and scores[4].score == pytest.approx(2 * scores[5].score)
+    assert katz.score_texts(none.withColumn("learn", F.lit(True))).count() == 0
+    unlearnt = katz.score_texts(odd.withColumn("learn", F.lit(None).cast("boolean"))).collect()
+    assert len(unlearnt) == 7 and all(row.train_tokens == 0 and row.n_known == 0 for row in unlearnt)
 
 
 def test_toxicity_learns_marked_words(spark, odd, none):
