@@ -149,27 +149,29 @@ def mix(
 
 
 def mixed_text(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The mixed documents: per document and pass one row of ``docs`` with the words taken.
+    """The mixed documents: one row of ``docs`` per unbroken stretch of words taken in one pass.
 
-    A document taken whole keeps its text to the letter; of others the taken stretches follow
-    each other in order. Documents of which nothing was taken are left out.
+    A document taken whole keeps its text to the letter. Where words between two stretches aren't
+    taken, each stretch is a row, so no text runs on across a gap. Documents of which nothing was
+    taken are left out.
     """
     docs, columns = set_aside(docs, "doc_id", "text", "source")
     digest = F.xxhash64("text", "source")
     numbered = docs.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(digest)))
+    one_pass = ["doc_id", "copy", "pass", "size"]
+    before = Window.partitionBy(*one_pass).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    skipped = F.col("start") - F.coalesce(F.sum("length").over(before), F.lit(0))
     taken = (
         spans.where("pass is not null")
-        .groupBy("doc_id", "copy", "pass", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"), F.sum("length").alias("_taken"))
-        .select(F.col("doc_id").alias("_id"), F.col("copy").alias("_of"), "_spans", (F.col("_taken") == F.col("size")).alias("_whole"))
+        .withColumn("skipped", skipped)
+        .groupBy(*one_pass, "skipped")
+        .agg(F.min("start").alias("_start"), F.sum("length").alias("_length"))
+        .select(F.col("doc_id").alias("_id"), F.col("copy").alias("_of"), "_start", "_length", (F.col("_length") == F.col("size")).alias("_whole"))
     )
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    picked = F.array_join(
-        F.transform("_spans", lambda x: F.array_join(F.slice("_words", (x["start"] + 1).cast("int"), x["length"].cast("int")), "")), ""
-    )
+    stretch = F.array_join(F.slice(words, (F.col("_start") + 1).cast("int"), F.col("_length").cast("int")), "")
     joined = numbered.join(taken, (F.col("doc_id") == F.col("_id")) & (F.col("_copy") == F.col("_of")))
-    cut = joined.withColumn("_words", F.when(~F.col("_whole"), words))
-    return cut.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(picked)).select(*columns)
+    return joined.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(stretch)).select(*columns)
 
 
 def words_taken(spark: SparkSession, data_dir: str) -> DataFrame:

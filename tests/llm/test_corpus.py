@@ -52,6 +52,15 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert sorted(spans.collect()) == sorted(mixing.mix(docs.repartition(5), block_words=8, shard_blocks=50).collect())
 
 
+def test_mixed_text_has_no_gaps(spark):
+    docs = spark.createDataFrame([(k, " ".join(f"w{i}" for i in range(100)), f"s{k % 2}", "") for k in range(12)], DOCS)
+    spans = mixing.mix(docs, share=0.6, block_words=8).cache()
+    found = [[int(w[1:]) for w in row.text.split()] for row in mixing.mixed_text(docs, spans).collect()]
+    assert all(words == list(range(words[0], words[0] + len(words))) for words in found)
+    assert sum(map(len, found)) == sum(row.length for row in spans.where("pass is not null").collect())
+    assert len(found) > 12
+
+
 def test_mixed_text_keeps_whole_documents_to_the_letter(odd, none):
     spans = mixing.mix(odd, share=2.0)
     assert spans.select("doc_id", "copy").distinct().count() == len(ODD)
