@@ -144,7 +144,8 @@ def mix(
     pieces = pieces.withColumn("start", start - F.col("_at")).withColumn(
         "length", F.least((F.col("block") + 1) * block_words, end) - start
     )
-    spans = pieces.join(drawn, ["number", "block"], "left")
+    # Spark judges the size of the draws before their runs are unfolded, and would gather them all on the driver.
+    spans = pieces.join(drawn.hint("merge"), ["number", "block"], "left")
     return spans.select("doc_id", "copy", "source", "size", "source_size", "target", "start", "length", "pass", "shard", "slot")
 
 

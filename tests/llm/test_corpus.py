@@ -52,6 +52,14 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert sorted(spans.collect()) == sorted(mixing.mix(docs.repartition(5), block_words=8, shard_blocks=50).collect())
 
 
+def test_mix_does_not_gather_its_draws(spark):
+    docs = spark.createDataFrame([(k, "w " * 50, f"s{k % 3}", "") for k in range(60)], DOCS)
+    spans = mixing.mix(docs)
+    spans.collect()
+    joins = [line for line in spans._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in line]
+    assert joins and all("SortMergeJoin" in join for join in joins)
+
+
 def test_mixed_text_has_no_gaps(spark):
     docs = spark.createDataFrame([(k, " ".join(f"w{i}" for i in range(100)), f"s{k % 2}", "") for k in range(12)], DOCS)
     spans = mixing.mix(docs, share=0.6, block_words=8).cache()
