@@ -12,6 +12,9 @@ batches again:
 The published table is the rows that passed the rules and lie within their month's latest fences, so
 moving a fence rewrites no rows. Finding a fence reads the merged counts and the rows of one bucket.
 
+A batch takes as many waiting files as make up BATCH_BYTES, since each batch has a fixed cost and reads the
+counts of all earlier ones: many small files would otherwise take far longer than their rows in a few large ones.
+
 Every part lies in a folder named after the batch. The fences are written last, as one file, and make the
 batch visible: readers leave out batches without them. A stop at any point is followed by a replay with
 the same batch id, which rewrites the unfinished folders or finds the batch complete.
@@ -36,6 +39,7 @@ from ridelens.sources import schemas, tables
 # Buckets of fare per mile are about 0.1% wide; a band is BAND of them.
 BUCKETS = 1000.0
 BAND = 100
+BATCH_BYTES = 1 << 30
 COUNTS = "month string, bucket int, rows long, batch_id long"
 FENCES = "month string, lower_fence double, upper_fence double, batch_id long"
 QUANTILES = (quantiles.RankRequest("low", feeds_mod.FENCE_LOW_P), quantiles.RankRequest("high", feeds_mod.FENCE_HIGH_P))
@@ -46,13 +50,13 @@ def bucket(value: Column) -> Column:
     return F.when(value >= 0, F.floor(F.log1p(value) * BUCKETS)).otherwise(-1).cast("int")
 
 
-def landing_stream(spark: SparkSession, source: str, feed: Feed, files_per_batch: int = 1) -> DataFrame:
-    """Landing rows read as a stream of files in arrival order, with the feed's declared schema."""
-    return (
-        spark.readStream.schema(feed.landing_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def landing_stream(spark: SparkSession, source: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+    """Landing rows read as a stream of files in arrival order, with the feed's declared schema.
+
+    A batch holds ``files_per_batch`` files, by default about BATCH_BYTES of them and one at least.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(feed.landing_schema).option(*limit).parquet(source)
 
 
 def _state(spark: SparkSession, out_dir: str, part: str, schema: str | T.StructType) -> DataFrame:
@@ -145,7 +149,7 @@ def start_cleaning_stream(
     feed: Feed,
     out_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the stream; state and progress live under ``out_dir``.
 

@@ -94,14 +94,28 @@ def test_stream_over_split_arrivals_equals_batch_cleaning(spark, small_dir):
     rest = [(months[3], 1)] + [(m, h) for m in months[4:] for h in (0, 1)]
     deliver(first)
     glob = f"{source}/landing/*"
-    q = clean_stream.start_cleaning_stream(spark, glob, zones, feed, out)
+    q = clean_stream.start_cleaning_stream(spark, glob, zones, feed, out, files_per_batch=1)
     q.awaitTermination()
     deliver(rest)
-    q = clean_stream.start_cleaning_stream(spark, glob, zones, feed, out)
+    q = clean_stream.start_cleaning_stream(spark, glob, zones, feed, out, files_per_batch=1)
     q.awaitTermination()
     assert_same_rows(clean_stream.published_cleaned(spark, out, feed), run_sql(small_dir, cleaning.TAXI_CLEAN_SQL))
 
 
+def test_small_files_share_a_batch(spark, small_dir, monkeypatch):
+    feed = feeds.TAXI
+    landing = tables.read_landing(spark, tables.table_path(small_dir, feed.landing_table), feed)
+    source = _folder(spark, "small-files")
+    landing.repartition(6).write.parquet(source)
+    batches = []
+    add = clean_stream.add_batch
+    monkeypatch.setattr(clean_stream, "add_batch", lambda rows, batch_id, *rest: batches.append(batch_id) or add(rows, batch_id, *rest))
+    out = _folder(spark, "small-files-out")
+    clean_stream.start_cleaning_stream(spark, source, tables.table_path(small_dir, "taxi_zones"), feed, out).awaitTermination()
+    assert batches == [0]
+    assert_same_rows(clean_stream.published_cleaned(spark, out, feed), run_sql(small_dir, cleaning.TAXI_CLEAN_SQL))
+
+
 @pytest.mark.parametrize("part", ["counts", "fences"])
 def test_batch_stopped_halfway_stays_unseen_and_is_finished_later(spark, odd_dir, monkeypatch, part):
     feed = feeds.TAXI
