@@ -1,7 +1,9 @@
 """Edge cases of the cleaning rules, on rows built by the tests."""
 
+import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelens import feeds
@@ -130,3 +132,10 @@ def test_rideshare_null_in_a_dropped_column_rejects_the_row(spark):
     assert rules == {1: None, 2: "null", 3: "licensee"}
     waiting = tagged.where(F.col("trip_id") == 1).select("waiting_time", "trip_time", "total_amount").collect()[0]
     assert tuple(waiting) == (3.0, 20.0, 18.5)
+
+
+@pytest.mark.parametrize("feed", [feeds.TAXI, feeds.RIDESHARE], ids=lambda f: f.name)
+def test_rules_leave_no_method_too_long_to_compile(spark, small_dir, capsys, feed):
+    cleaning.open_cleaning(spark, small_dir, feed).tagged.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
